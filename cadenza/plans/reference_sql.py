@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what some queries return, used by the tests as an
+independent check.  Tables are registered as views under their own names."""
+
+ORACLE: dict[str, str] = {}
