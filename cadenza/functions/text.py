@@ -49,10 +49,25 @@ def ratcliff_ratio_py(a: str, b: str) -> float:
     return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
+def ratios(a: list, b: list) -> list[float]:
+    """Pairwise ratios; the matcher's index of ``b`` is built once per distinct ``b``."""
+    out = [0.0] * len(a)
+    matcher = difflib.SequenceMatcher(None, "", "", autojunk=False)
+    current = None
+    for i in sorted(range(len(a)), key=lambda j: b[j] or ""):
+        y = b[i] or ""
+        if y != current:
+            matcher.set_seq2(y)
+            current = y
+        matcher.set_seq1(a[i] or "")
+        out[i] = matcher.ratio()
+    return out
+
+
 @F.pandas_udf(T.DoubleType())
 def ratcliff_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp similarity of two key columns, ``a`` as the query."""
-    return pd.Series([ratcliff_ratio_py(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
+    return pd.Series(ratios(a.tolist(), b.tolist()), dtype="float64")
 
 
 @F.pandas_udf(T.DoubleType())

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.functions.text import name_key
+from cadenza.operators import candidates as cand
 from cadenza.operators import catalog as cat
 from cadenza.operators import resolve as res
 from cadenza.session import run_dir
@@ -114,3 +115,17 @@ def lookup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = Resolution(spark, tables_dir)
     catalog = log.current_catalog(r.table("artist_records"))
     return cat.lookup_records(res.resolve_top_hit(r.seeds, r.hits), catalog)
+
+
+def search_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest catalog names for each usable seed name, exact over
+    the whole current catalog."""
+    r = Resolution(spark, tables_dir)
+    catalog = log.current_catalog(r.table("artist_records"))
+    return cand.search_candidates(r.seeds.where("usable"), catalog)
+
+
+def remote_catalog_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = Resolution(spark, tables_dir)
+    catalog = log.current_catalog(r.table("artist_records"))
+    return cand.remote_style_search(r.seeds.where("usable"), catalog)
