@@ -72,7 +72,7 @@ class Model:
     history: list = field(default_factory=list)
 
 
-def _seed_step(points: DataFrame, models: list[Model], step: int, seed: int):
+def _seed_step(points: DataFrame, models: list[Model], step: int, seed: int, dim: int):
     """One k-means++ step: every model with k > step draws its next centre
     with probability proportional to w * D^2 (exponential-clock sampling)."""
     sc = points.sparkSession.sparkContext
@@ -99,16 +99,33 @@ def _seed_step(points: DataFrame, models: list[Model], step: int, seed: int):
         yield pd.DataFrame({"model": list(best), "key": [v[0] for v in best.values()],
                             "x": [v[1] for v in best.values()]})
 
-    picked = (points.mapInPandas(pick, "model int, key double, x array<double>")
-              .groupBy("model").agg(F.min_by("x", "key").alias("x")).collect())
+    partial = points.mapInPandas(pick, "model int, key double, x array<double>")
+    if _small(points, len(active) * dim):
+        best = {}
+        for r in partial.collect():
+            if r.model not in best or r.key < best[r.model][0]:
+                best[r.model] = (r.key, r.x)
+        chosen = {m: np.array(v[1], dtype=np.float64) for m, v in best.items()}
+    else:
+        picked = partial.groupBy("model").agg(F.min_by("x", "key").alias("x")).collect()
+        chosen = {r.model: np.array(r.x, dtype=np.float64) for r in picked}
     state.unpersist()
-    chosen = {r.model: np.array(r.x, dtype=np.float64) for r in picked}
     for m in active:
         if m.model in chosen:
             row = chosen[m.model][None, :]
             m.centers = row if m.centers is None else np.vstack([m.centers, row])
 
 
+# Per-partition partials are collected straight to the driver only while
+# partitions x (doubles per partition) stays under this many doubles (64 MB);
+# above it they are summed by a JVM aggregate first.
+DIRECT_REDUCE_DOUBLES = 8 * 1024 * 1024
+
+
+def _small(points: DataFrame, doubles_per_partition: int) -> bool:
+    return points.rdd.getNumPartitions() * doubles_per_partition <= DIRECT_REDUCE_DOUBLES
+
+
 def _sum_arrays(col: str):
     """Element-wise sum of the arrays of a group (one per partition), in the JVM."""
     parts = F.collect_list(col)
@@ -167,8 +184,22 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
 
     packed = ("model int, n array<double>, cost array<double>, s array<double>, "
               "far_d double, far_x array<double>")
-    reduced = (points.mapInPandas(partial, packed)
-               .groupBy("model")
+    parts = points.mapInPandas(partial, packed)
+    dim = models[0].centers.shape[1]
+    if _small(points, sum(m.k for m in models) * (dim + 2) + len(models) * dim):
+        out = {}
+        for r in parts.collect():
+            n, cost, sums, far_d, far_x = (np.array(r.n), np.array(r.cost), np.array(r.s), r.far_d,
+                                           np.array(r.far_x))
+            if r.model in out:
+                a = out[r.model]
+                far = (far_d, far_x) if far_d > a[3] else (a[3], a[4])
+                out[r.model] = (a[0] + n, a[1] + cost, a[2] + sums, far[0], far[1])
+            else:
+                out[r.model] = (n, cost, sums, far_d, far_x)
+        state.unpersist()
+        return {m: v[:3] + (v[4],) for m, v in out.items()}
+    reduced = (parts.groupBy("model")
                .agg(*[_sum_arrays(c).alias(c) for c in ("n", "cost", "s")],
                     F.max_by("far_x", "far_d").alias("far_x"))
                .collect())
@@ -188,6 +219,7 @@ def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int =
     points = cut_lineage(weighted_points(features, col).repartition(
         max(1, features.sparkSession.sparkContext.defaultParallelism)).persist())
     n_distinct = points.count()
+    dim = len(points.select("x").first()[0]) if n_distinct else 0
     models = []
     for k in ks:
         if k < 1 or k > n_distinct:
@@ -198,7 +230,7 @@ def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int =
         points.unpersist()
         return []
     for step in range(max(m.k for m in models)):
-        _seed_step(points, models, step, seed)
+        _seed_step(points, models, step, seed, dim)
     active = [m for m in models if m.centers is not None and m.centers.shape[0] == m.k]
     for m in models:
         if m not in active:

@@ -60,6 +60,8 @@ class Segmentation:
 
     @cached_property
     def model(self) -> km.Model:
+        if "_sweep" in self.__dict__ and self.k in self._sweep:
+            return self._sweep[self.k]
         models = km.fit_many(self.features, [self.k], self.restarts, self.seed)
         return km.best_models(models)[self.k]
 
@@ -69,10 +71,15 @@ class Segmentation:
         return cut_lineage(km.assign_clusters(self.features, centers))
 
     def elbow(self, ks=ELBOW_KS) -> DataFrame:
+        """Best-of-restarts inertia for each k (capped at the number of distinct
+        vectors); k = 1 is the exact total sum of squares.  Every (k, restart)
+        model is seeded by (k, restart) alone, so the k of the final fit, when
+        swept, is that same fit and is reused."""
         n_distinct = km.weighted_points(self.features).count()
         ks = [k for k in ks if k <= n_distinct]
         best = km.best_models(km.fit_many(self.features, [k for k in ks if k > 1],
                                           self.restarts, self.seed))
+        self._sweep = best
         rows = []
         for k in ks:
             inertia = km.total_sum_of_squares(self.features) if k == 1 else best[k].inertia
@@ -195,8 +202,8 @@ def segment_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg = Segmentation(spark, tables_dir)
     out = run_dir(spark, "segment_entities")
     write_table(seg.rejected, f"{out}/rejected")
-    write_table(seg.labels, f"{out}/labels")
     write_table(seg.elbow(), f"{out}/elbow")
+    write_table(seg.labels, f"{out}/labels")
     summary = cut_lineage(seg.summary)
     prof.write_summary_csv(summary, f"{out}/summary_csv")
     return summary
