@@ -17,6 +17,23 @@ from cadenza.sources.profiles import read_entity_profiles
 from cadenza.sources.tables import read_table, write_table
 
 
+# DuckDB statement of quarantine_catalog_records: every distinct invalid fetch
+# with the first rule it breaks.
+QUARANTINE_SQL = """
+WITH checked AS (
+  SELECT DISTINCT fetch_id, artist_id, http_status,
+    CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
+         WHEN payload IS NULL OR NOT json_valid(payload) THEN 'unparsable'
+         WHEN json_type(payload) <> 'OBJECT' THEN 'unparsable'
+         WHEN coalesce(json_type(payload, '$.id'), '') <> 'VARCHAR' THEN 'id_mismatch'
+         WHEN json_extract_string(payload, '$.id') <> artist_id THEN 'id_mismatch'
+    END AS reason
+  FROM artist_records
+)
+SELECT fetch_id, artist_id, http_status, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artist_records")
 

@@ -20,6 +20,13 @@ from cadenza.sources.profiles import read_entity_profiles
 from cadenza.sources.tables import read_table, write_table
 
 
+# DuckDB statement of taxonomy_categories.
+TAXONOMY_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS position, category
+FROM (SELECT DISTINCT category FROM genre_taxonomy)
+"""
+
+
 def _ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wiki_pages").where(F.col("http_status") == 200)
 

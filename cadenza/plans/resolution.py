@@ -20,6 +20,33 @@ from cadenza.sources.seeds import ranked_seeds as clean_seeds
 from cadenza.sources.tables import read_table, write_table
 
 
+# DuckDB statement of ranked_seeds: one row per entry, names as typed, and
+# usable unless NULL or only white space (ASCII white space; the stored names
+# hold no other kind).
+RANKED_SEEDS_SQL = """
+SELECT DISTINCT entry_id, chart_id, ranking, query_name, listed_at,
+       NOT coalesce(regexp_full_match(query_name, '\\s*'), true) AS usable
+FROM seed_entries
+"""
+
+# DuckDB statement of flatten_search_hits: one row per hit of each usable response.
+FLATTEN_SEARCH_HITS_SQL = """
+WITH parsed AS (
+  SELECT request_id, query_name,
+         json_transform(response, '{"artists": {"items": [{"id": "VARCHAR", "name": "VARCHAR",
+           "popularity": "INTEGER", "followers": {"total": "BIGINT"}, "genres": ["VARCHAR"]}]}}'
+         ).artists.items AS items
+  FROM search_responses
+  WHERE http_status = 200 AND CASE WHEN json_valid(response)
+        THEN json_type(response, '$.artists.items') = 'ARRAY' ELSE false END
+)
+SELECT request_id, query_name, CAST(i AS INTEGER) AS pos, items[i].id AS id, items[i].name AS name,
+       items[i].popularity AS popularity, items[i].followers.total AS followers,
+       coalesce(items[i].genres, []) AS tags
+FROM parsed, range(1, len(items) + 1) AS r(i)
+"""
+
+
 class Resolution:
     """Resolution of the stored charts, step by step on demand."""
 
