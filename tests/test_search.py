@@ -61,3 +61,21 @@ def test_remote_style_search_agrees_with_stored_responses(spark):
     common = [q for q in stored if q in ours]
     agree = sum(ours[q] == stored[q] for q in common) / len(common)
     assert len(common) > 100 and agree > 0.5
+
+
+def test_lcs_bound_never_below_ratio():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from cadenza.functions.text import lcs_length
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.text(alphabet="abcé -", max_size=14), st.text(alphabet="abcé -", max_size=14))
+    def check(a, b):
+        blocks = difflib.SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()
+        matched = sum(x.size for x in blocks)
+        lcs = lcs_length(a, b)
+        assert matched <= lcs <= min(len(a), len(b))
+        assert lcs == lcs_length(b, a)
+
+    check()
