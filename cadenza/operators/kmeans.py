@@ -101,11 +101,11 @@ def _seed_step(points: DataFrame, models: list[Model], step: int, seed: int, dim
 
     partial = points.mapInPandas(pick, "model int, key double, x array<double>")
     if _small(points, len(active) * dim):
-        best = {}
-        for r in partial.collect():
-            if r.model not in best or r.key < best[r.model][0]:
-                best[r.model] = (r.key, r.x)
-        chosen = {m: np.array(v[1], dtype=np.float64) for m, v in best.items()}
+        pdf = partial.toPandas()
+        chosen = {}
+        if len(pdf):
+            top = pdf.loc[pdf.groupby("model")["key"].idxmin()]
+            chosen = {int(m): np.asarray(x, dtype=np.float64) for m, x in zip(top["model"], top["x"])}
     else:
         picked = partial.groupBy("model").agg(F.min_by("x", "key").alias("x")).collect()
         chosen = {r.model: np.array(r.x, dtype=np.float64) for r in picked}
@@ -176,11 +176,11 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
                     acc[mid] = (n, cost, s, best[j], x[j])
         yield pd.DataFrame({
             "model": list(acc),
-            "n": [v[0].tolist() for v in acc.values()],
-            "cost": [v[1].tolist() for v in acc.values()],
-            "s": [v[2].ravel().tolist() for v in acc.values()],
+            "n": [v[0] for v in acc.values()],
+            "cost": [v[1] for v in acc.values()],
+            "s": [v[2].ravel() for v in acc.values()],
             "far_d": [float(v[3]) for v in acc.values()],
-            "far_x": [v[4].tolist() for v in acc.values()]})
+            "far_x": [v[4] for v in acc.values()]})
 
     packed = ("model int, n array<double>, cost array<double>, s array<double>, "
               "far_d double, far_x array<double>")
@@ -188,15 +188,17 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
     dim = models[0].centers.shape[1]
     if _small(points, sum(m.k for m in models) * (dim + 2) + len(models) * dim):
         out = {}
-        for r in parts.collect():
-            n, cost, sums, far_d, far_x = (np.array(r.n), np.array(r.cost), np.array(r.s), r.far_d,
-                                           np.array(r.far_x))
-            if r.model in out:
-                a = out[r.model]
+        pdf = parts.toPandas()
+        for mid, n, cost, sums, far_d, far_x in zip(pdf["model"], pdf["n"], pdf["cost"], pdf["s"],
+                                                    pdf["far_d"], pdf["far_x"]):
+            mid, n, cost, sums, far_x = (int(mid), np.asarray(n), np.asarray(cost), np.asarray(sums),
+                                         np.asarray(far_x))
+            if mid in out:
+                a = out[mid]
                 far = (far_d, far_x) if far_d > a[3] else (a[3], a[4])
-                out[r.model] = (a[0] + n, a[1] + cost, a[2] + sums, far[0], far[1])
+                out[mid] = (a[0] + n, a[1] + cost, a[2] + sums, far[0], far[1])
             else:
-                out[r.model] = (n, cost, sums, far_d, far_x)
+                out[mid] = (n, cost, sums, far_d, far_x)
         state.unpersist()
         return {m: v[:3] + (v[4],) for m, v in out.items()}
     reduced = (parts.groupBy("model")
