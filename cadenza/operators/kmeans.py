@@ -145,6 +145,10 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
     order = [m.model for m in models]
     offsets = np.cumsum([0] + [m.k for m in models])
     state = sc.broadcast((order, offsets, np.vstack([m.centers for m in models])))
+    dim = models[0].centers.shape[1]
+    # Small partials go to the driver as one float64 blob per model (no
+    # per-element conversions); large ones stay arrays for the JVM reduce.
+    direct = _small(points, sum(m.k for m in models) * (dim + 2) + len(models) * dim)
 
     def partial(batches):
         ids, offs, c_all = state.value
@@ -174,6 +178,12 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
                     acc[mid] = (a[0] + n, a[1] + cost, a[2] + s, far[0], far[1])
                 else:
                     acc[mid] = (n, cost, s, best[j], x[j])
+        if direct:
+            yield pd.DataFrame({
+                "model": list(acc),
+                "blob": [np.concatenate([v[0], v[1], v[2].ravel(), v[4]]).tobytes() for v in acc.values()],
+                "far_d": [float(v[3]) for v in acc.values()]})
+            return
         yield pd.DataFrame({
             "model": list(acc),
             "n": [v[0] for v in acc.values()],
@@ -182,17 +192,15 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
             "far_d": [float(v[3]) for v in acc.values()],
             "far_x": [v[4] for v in acc.values()]})
 
-    packed = ("model int, n array<double>, cost array<double>, s array<double>, "
-              "far_d double, far_x array<double>")
-    parts = points.mapInPandas(partial, packed)
-    dim = models[0].centers.shape[1]
-    if _small(points, sum(m.k for m in models) * (dim + 2) + len(models) * dim):
+    if direct:
+        ks = {m.model: m.k for m in models}
+        parts = points.mapInPandas(partial, "model int, blob binary, far_d double")
         out = {}
         pdf = parts.toPandas()
-        for mid, n, cost, sums, far_d, far_x in zip(pdf["model"], pdf["n"], pdf["cost"], pdf["s"],
-                                                    pdf["far_d"], pdf["far_x"]):
-            mid, n, cost, sums, far_x = (int(mid), np.asarray(n), np.asarray(cost), np.asarray(sums),
-                                         np.asarray(far_x))
+        for mid, blob, far_d in zip(pdf["model"], pdf["blob"], pdf["far_d"]):
+            mid, k = int(mid), ks[int(mid)]
+            arr = np.frombuffer(blob, dtype=np.float64)
+            n, cost, sums, far_x = arr[:k], arr[k:2 * k], arr[2 * k:2 * k + k * dim], arr[2 * k + k * dim:]
             if mid in out:
                 a = out[mid]
                 far = (far_d, far_x) if far_d > a[3] else (a[3], a[4])
@@ -201,6 +209,9 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
                 out[mid] = (n, cost, sums, far_d, far_x)
         state.unpersist()
         return {m: v[:3] + (v[4],) for m, v in out.items()}
+    packed = ("model int, n array<double>, cost array<double>, s array<double>, "
+              "far_d double, far_x array<double>")
+    parts = points.mapInPandas(partial, packed)
     reduced = (parts.groupBy("model")
                .agg(*[_sum_arrays(c).alias(c) for c in ("n", "cost", "s")],
                     F.max_by("far_x", "far_d").alias("far_x"))

@@ -211,3 +211,20 @@ def test_export_csv_round_trip(spark, odd):
         o = orig[r.ranking]
         assert r.tags == o.tags and r.name == o.name
         assert (r.popularity is None and o.popularity is None) or int(r.popularity) == o.popularity
+
+
+def test_jvm_reduce_path_equals_driver_reduce(spark, monkeypatch):
+    import numpy as np
+
+    from cadenza.operators import kmeans as km
+
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal(c, 0.3, size=(40, 3)) for c in (0.0, 3.0, 6.0)])
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(pts)] + [(999, [0.0, 0.0, 0.0])] * 3
+    features = spark.createDataFrame(rows, "ranking long, features array<double>").repartition(3)
+    direct = km.best_models(km.fit_many(features, [2, 3, 4], restarts=3, seed=5))
+    monkeypatch.setattr(km, "DIRECT_REDUCE_DOUBLES", 0)
+    reduced = km.best_models(km.fit_many(features, [2, 3, 4], restarts=3, seed=5))
+    for k in (2, 3, 4):
+        assert np.allclose(direct[k].centers, reduced[k].centers)
+        assert abs(direct[k].inertia - reduced[k].inertia) < 1e-6 * max(1.0, direct[k].inertia)
