@@ -47,6 +47,29 @@ FROM parsed, range(1, len(items) + 1) AS r(i)
 """
 
 
+# DuckDB statement of resolve_top_hit: each usable seed takes hit 1 of the
+# latest usable response for exactly its name; a latest response with no hits
+# drops the seed.
+RESOLVE_TOP_HIT_SQL = """
+WITH seeds AS (
+  SELECT DISTINCT entry_id, chart_id, ranking, query_name FROM seed_entries
+  WHERE NOT coalesce(regexp_full_match(query_name, '\\s*'), true)
+), parsed AS (
+  SELECT request_id, query_name, searched_at,
+         json_transform(response, '{"artists": {"items": [{"id": "VARCHAR", "name": "VARCHAR"}]}}'
+         ).artists.items AS items
+  FROM search_responses
+  WHERE http_status = 200 AND CASE WHEN json_valid(response)
+        THEN json_type(response, '$.artists.items') = 'ARRAY' ELSE false END
+), latest AS (
+  SELECT query_name, items FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY query_name ORDER BY searched_at DESC, request_id DESC) = 1
+)
+SELECT s.entry_id, s.chart_id, s.ranking, s.query_name, l.items[1].id AS artist_id, l.items[1].name AS name
+FROM seeds s JOIN latest l ON s.query_name = l.query_name
+WHERE len(l.items) > 0
+"""
+
 class Resolution:
     """Resolution of the stored charts, step by step on demand."""
 
