@@ -59,6 +59,14 @@ SELECT artist_id,
 FROM ranked WHERE r = 1
 """
 
+# DuckDB statement of lookup_tags: every distinct profile id with its current
+# catalog tags, or [] and found = false when it has no valid record.
+LOOKUP_TAGS_SQL = f"""
+SELECT p.id, coalesce(c.tags, []) AS tags, c.artist_id IS NOT NULL AS found
+FROM (SELECT DISTINCT id FROM artist_profiles) p
+LEFT JOIN ({INGEST_SQL}) c ON c.artist_id = p.id
+"""
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artist_records")
 

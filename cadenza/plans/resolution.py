@@ -13,6 +13,7 @@ from cadenza.functions.text import name_key
 from cadenza.operators import candidates as cand
 from cadenza.operators import catalog as cat
 from cadenza.operators import resolve as res
+from cadenza.plans.catalog import INGEST_SQL
 from cadenza.session import run_dir
 from cadenza.sources import catalog_log as log
 from cadenza.sources import search_log as search
@@ -70,6 +71,13 @@ FROM seeds s JOIN latest l ON s.query_name = l.query_name
 WHERE len(l.items) > 0
 """
 
+# DuckDB statement of lookup_records: top-hit seeds joined to the current
+# catalog record of their artist; seeds without one drop.
+LOOKUP_RECORDS_SQL = f"""
+SELECT r.entry_id, r.ranking, r.artist_id, c.name, c.tags, c.popularity, c.followers
+FROM ({RESOLVE_TOP_HIT_SQL}) r JOIN ({INGEST_SQL}) c ON c.artist_id = r.artist_id
+"""
+
 class Resolution:
     """Resolution of the stored charts, step by step on demand."""
 
