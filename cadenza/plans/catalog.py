@@ -34,31 +34,41 @@ SELECT fetch_id, artist_id, http_status, reason FROM checked WHERE reason IS NOT
 """
 
 
+# DuckDB fragments: the validity rule of a fetch, and the record fields read
+# from its payload (popularity counts only as digits, quoted or not).
+VALID_FETCH_SQL = """http_status = 200 AND payload IS NOT NULL AND json_valid(payload)
+    AND json_type(payload) = 'OBJECT'
+    AND coalesce(json_type(payload, '$.id'), '') = 'VARCHAR'
+    AND json_extract_string(payload, '$.id') = artist_id"""
+RECORD_FIELDS_SQL = """json_extract_string(payload, '$.name') AS name,
+       coalesce(CAST(json_extract(payload, '$.genres') AS VARCHAR[]), []) AS tags,
+       CASE WHEN regexp_full_match(json_extract_string(payload, '$.popularity'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(payload, '$.popularity') AS INTEGER) END AS popularity,
+       TRY_CAST(json_extract(payload, '$.followers.total') AS BIGINT) AS followers"""
+
+# DuckDB statement of flatten_catalog_records: one row per distinct valid fetch.
+FLATTEN_CATALOG_SQL = f"""
+SELECT DISTINCT fetch_id, artist_id, fetched_at, {RECORD_FIELDS_SQL}
+FROM artist_records WHERE {VALID_FETCH_SQL}
+"""
+
 # DuckDB statement of ingest_catalog_records: per artist, the valid fetch with
 # the latest fetched_at (ties to the larger fetch_id) and the number of
-# distinct valid fetches.  Popularity counts only as digits, quoted or not.
-INGEST_SQL = """
+# distinct valid fetches.
+INGEST_SQL = f"""
 WITH valid AS (
   SELECT DISTINCT fetch_id, artist_id, fetched_at, payload FROM artist_records
-  WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload)
-    AND json_type(payload) = 'OBJECT'
-    AND coalesce(json_type(payload, '$.id'), '') = 'VARCHAR'
-    AND json_extract_string(payload, '$.id') = artist_id
+  WHERE {VALID_FETCH_SQL}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC, fetch_id DESC) AS r,
          count(*) OVER (PARTITION BY artist_id) AS n_fetches
   FROM valid
 )
-SELECT artist_id,
-       json_extract_string(payload, '$.name') AS name,
-       coalesce(CAST(json_extract(payload, '$.genres') AS VARCHAR[]), []) AS tags,
-       CASE WHEN regexp_full_match(json_extract_string(payload, '$.popularity'), '[0-9]+')
-            THEN TRY_CAST(json_extract_string(payload, '$.popularity') AS INTEGER) END AS popularity,
-       TRY_CAST(json_extract(payload, '$.followers.total') AS BIGINT) AS followers,
-       fetched_at, n_fetches
+SELECT artist_id, {RECORD_FIELDS_SQL}, fetched_at, n_fetches
 FROM ranked WHERE r = 1
 """
 
+
 # DuckDB statement of lookup_tags: every distinct profile id with its current
 # catalog tags, or [] and found = false when it has no valid record.
 LOOKUP_TAGS_SQL = f"""

@@ -13,6 +13,7 @@ from cadenza.operators import catalog as cat
 from cadenza.operators import pages as P
 from cadenza.operators import resolve as res
 from cadenza.operators import tags as T
+from cadenza.plans.catalog import INGEST_SQL
 from cadenza.plans.resolution import Resolution
 from cadenza.session import cut_lineage, run_dir
 from cadenza.sources import catalog_log as log
@@ -27,6 +28,19 @@ FROM (SELECT DISTINCT category FROM genre_taxonomy)
 """
 
 
+# DuckDB statement of lookup_pages: each catalog artist's name-derived URL and
+# the latest fetch of exactly that URL; HTML only when that fetch returned 200.
+LOOKUP_PAGES_SQL = f"""
+WITH latest AS (
+  SELECT url, page_id, CASE WHEN http_status = 200 THEN html END AS html FROM wiki_pages
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+), named AS (
+  SELECT artist_id, name, '{P.BASE_URL}' || replace(name, ' ', '_') AS url FROM ({INGEST_SQL})
+)
+SELECT n.artist_id, n.name, n.url, l.page_id, l.html
+FROM named n LEFT JOIN latest l ON l.url = n.url
+"""
+
 def _ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wiki_pages").where(F.col("http_status") == 200)
 
