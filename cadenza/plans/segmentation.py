@@ -24,6 +24,34 @@ RESTARTS = 10
 SEED = 42
 ELBOW_KS = range(1, 31)
 
+# DuckDB statement of read_entity_profiles: each quoted item of the genres
+# list literal, in order and exactly as written; NULL stays NULL.
+READ_PROFILES_SQL = """
+SELECT ranking, id, name,
+       CASE WHEN genres IS NOT NULL THEN
+         list_transform(regexp_extract_all(genres, '''[^'']*''|"[^"]*"'),
+                        lambda x: substr(x, 2, length(x) - 2)) END AS tags,
+       CAST(popularity AS INTEGER) AS popularity, CAST(followers AS BIGINT) AS followers
+FROM artist_profiles
+"""
+
+# DuckDB statement of tag_vocabulary: entity rows carrying each distinct tag.
+TAG_VOCABULARY_SQL = f"""
+SELECT tag, count(*) AS n_entities
+FROM (SELECT DISTINCT ranking, unnest(tags) AS tag FROM ({READ_PROFILES_SQL}))
+GROUP BY tag
+"""
+
+# DuckDB statement of explode_tags: one row per tag with its 0-based position;
+# an entity with NULL or no tags keeps one row with NULL position and tag.
+EXPLODE_TAGS_SQL = f"""
+WITH p AS ({READ_PROFILES_SQL})
+SELECT ranking, id, CAST(i - 1 AS INTEGER) AS pos, tags[i] AS tag
+FROM (SELECT * FROM p WHERE len(tags) > 0) t, range(1, len(tags) + 1) AS r(i)
+UNION ALL
+SELECT ranking, id, NULL, NULL FROM p WHERE tags IS NULL OR len(tags) = 0
+"""
+
 
 class Segmentation:
     """The segmentation of one entity table, computed step by step on demand."""
