@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog as cat
+from cadenza.plans.segmentation import READ_PROFILES_SQL
 from cadenza.session import run_dir
 from cadenza.sources import catalog_log as log
 from cadenza.sources import cache_json
@@ -77,6 +78,17 @@ FROM (SELECT DISTINCT id FROM artist_profiles) p
 LEFT JOIN ({INGEST_SQL}) c ON c.artist_id = p.id
 """
 
+# DuckDB statement of backfill_tags: NULL or empty tags take the current
+# catalog tags of the id ([] without a record); measures are never touched.
+BACKFILL_SQL = f"""
+WITH p AS ({READ_PROFILES_SQL}), c AS ({INGEST_SQL})
+SELECT p.ranking, p.id,
+       CASE WHEN p.tags IS NULL OR len(p.tags) = 0 THEN coalesce(c.tags, []) ELSE p.tags END AS tags,
+       p.popularity, p.followers,
+       p.tags IS NULL OR len(p.tags) = 0 AS backfilled
+FROM p LEFT JOIN c ON c.artist_id = p.id
+"""
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artist_records")
 

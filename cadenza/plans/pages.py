@@ -15,6 +15,7 @@ from cadenza.operators import resolve as res
 from cadenza.operators import tags as T
 from cadenza.plans.catalog import INGEST_SQL
 from cadenza.plans.resolution import Resolution
+from cadenza.plans.segmentation import READ_PROFILES_SQL
 from cadenza.session import cut_lineage, run_dir
 from cadenza.sources import catalog_log as log
 from cadenza.sources.profiles import read_entity_profiles
@@ -41,6 +42,22 @@ SELECT n.artist_id, n.name, n.url, l.page_id, l.html
 FROM named n LEFT JOIN latest l ON l.url = n.url
 """
 
+# DuckDB statements of map_tags and map_tags_strict: each tag replaced by its
+# category when it is exactly a taxonomy tag; unknown tags pass through (or are
+# dropped when strict); distinct results sorted, [] for none.
+_MAP_TAGS_SQL = """
+WITH p AS ({profiles}),
+t AS (SELECT ranking, unnest(tags) AS tag FROM p WHERE len(tags) > 0),
+m AS (
+  SELECT t.ranking, list_sort(list_distinct(list({value}) FILTER (WHERE {value} IS NOT NULL))) AS mapped
+  FROM t LEFT JOIN genre_taxonomy g ON g.tag = t.tag GROUP BY t.ranking
+)
+SELECT p.ranking, p.id, coalesce(m.mapped, []) AS mapped
+FROM p LEFT JOIN m ON m.ranking = p.ranking
+"""
+MAP_TAGS_SQL = _MAP_TAGS_SQL.format(profiles=READ_PROFILES_SQL, value="coalesce(g.category, t.tag)")
+MAP_TAGS_STRICT_SQL = _MAP_TAGS_SQL.format(profiles=READ_PROFILES_SQL, value="g.category")
+
 def _ok_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wiki_pages").where(F.col("http_status") == 200)
 

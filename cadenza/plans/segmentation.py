@@ -42,6 +42,25 @@ FROM (SELECT DISTINCT ranking, unnest(tags) AS tag FROM ({READ_PROFILES_SQL}))
 GROUP BY tag
 """
 
+# DuckDB statement of standardize: sample z-scores per measure; a column with
+# fewer than two values or no spread gives 0.0, and NULL stays NULL.
+STANDARDIZE_SQL = f"""
+WITH p AS ({READ_PROFILES_SQL}), m AS (
+  SELECT avg(ranking) AS mr, stddev_samp(ranking) AS sr, count(ranking) AS nr,
+         avg(popularity) AS mp, stddev_samp(popularity) AS sp, count(popularity) AS np,
+         avg(followers) AS mf, stddev_samp(followers) AS sf, count(followers) AS nf
+  FROM p
+)
+SELECT ranking,
+  CASE WHEN ranking IS NULL THEN NULL WHEN nr < 2 OR coalesce(sr, 0) = 0 THEN 0.0
+       ELSE (ranking - mr) / sr END AS z_ranking,
+  CASE WHEN popularity IS NULL THEN NULL WHEN np < 2 OR coalesce(sp, 0) = 0 THEN 0.0
+       ELSE (popularity - mp) / sp END AS z_popularity,
+  CASE WHEN followers IS NULL THEN NULL WHEN nf < 2 OR coalesce(sf, 0) = 0 THEN 0.0
+       ELSE (followers - mf) / sf END AS z_followers
+FROM p, m
+"""
+
 # DuckDB statement of explode_tags: one row per tag with its 0-based position;
 # an entity with NULL or no tags keeps one row with NULL position and tag.
 EXPLODE_TAGS_SQL = f"""
