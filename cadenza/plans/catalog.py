@@ -89,6 +89,14 @@ SELECT p.ranking, p.id,
 FROM p LEFT JOIN c ON c.artist_id = p.id
 """
 
+# DuckDB statement of cache_key_aliases: raw keys per id in code-point order,
+# with the number of distinct accent- and case-free keys among them.
+CACHE_KEY_ALIASES_SQL = """
+SELECT id, list_sort(list(cache_key)) AS keys, count(*) AS n_keys,
+       count(DISTINCT lower(strip_accents(cache_key))) AS n_name_keys
+FROM record_cache GROUP BY id
+"""
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artist_records")
 

@@ -78,6 +78,13 @@ SELECT r.entry_id, r.ranking, r.artist_id, c.name, c.tags, c.popularity, c.follo
 FROM ({RESOLVE_TOP_HIT_SQL}) r JOIN ({INGEST_SQL}) c ON c.artist_id = r.artist_id
 """
 
+# DuckDB statement of name_keys.  DuckDB's strip_accents removes the marks that
+# NFD splits off Latin letters, which is all the stored names hold.
+NAME_KEYS_SQL = """
+SELECT DISTINCT query_name, coalesce(lower(strip_accents(query_name)), '') AS name_key
+FROM seed_entries
+"""
+
 class Resolution:
     """Resolution of the stored charts, step by step on demand."""
 
