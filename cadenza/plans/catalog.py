@@ -97,6 +97,33 @@ SELECT id, list_sort(list(cache_key)) AS keys, count(*) AS n_keys,
 FROM record_cache GROUP BY id
 """
 
+# DuckDB statement of load_record_cache_json: the round trip returns the cache
+# value for value, without cached_at.
+LOAD_RECORD_CACHE_SQL = """
+SELECT cache_key, id, name, genres, popularity, followers, ranking FROM record_cache
+"""
+
+# DuckDB statement of refresh_record_cache: an entry whose id has a catalog
+# record fetched after cached_at takes its name, measures and fetch time, and
+# its tags unless they are empty; ranking is cleared everywhere.
+REFRESH_RECORD_CACHE_SQL = f"""
+WITH c AS ({INGEST_SQL}),
+j AS (
+  SELECT r.*, c.name AS c_name, c.tags AS c_tags, c.popularity AS c_pop, c.followers AS c_fol,
+         c.fetched_at AS c_at, coalesce(c.fetched_at > r.cached_at, false) AS newer
+  FROM record_cache r LEFT JOIN c ON c.artist_id = r.id
+)
+SELECT cache_key, id,
+       CASE WHEN newer THEN c_name ELSE name END AS name,
+       CASE WHEN newer AND len(c_tags) > 0 THEN c_tags ELSE genres END AS genres,
+       CASE WHEN newer THEN c_pop ELSE popularity END AS popularity,
+       CASE WHEN newer THEN c_fol ELSE followers END AS followers,
+       CAST(NULL AS BIGINT) AS ranking,
+       CASE WHEN newer THEN c_at ELSE cached_at END AS cached_at,
+       newer AS refreshed
+FROM j
+"""
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artist_records")
 
