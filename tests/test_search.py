@@ -79,3 +79,13 @@ def test_lcs_bound_never_below_ratio():
         assert lcs == lcs_length(b, a)
 
     check()
+
+
+def test_search_candidates_salted_join(spark):
+    # made-up names sharing common letters, spread over four salt buckets
+    names = ["Ana", "Anna", "Hannah", "Nana", "Banana", "Ann", "Hanna", "Savannah", "Diana", "Anya"]
+    catalog = spark.createDataFrame([(f"a{i}", n) for i, n in enumerate(names)], "artist_id string, name string")
+    queries = spark.createDataFrame([("anna",), ("Bananas",), ("Yana",), ("nah",)], "query_name string")
+    got = grouped(cand.search_candidates(queries, catalog, salt=4).collect())
+    exp = brute_top([r.query_name for r in queries.collect()], [(r.artist_id, r.name) for r in catalog.collect()])
+    assert got == exp
