@@ -48,9 +48,15 @@ def parse_fetches(records: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("reason").isNull())
 
 
+def _status_ok(records: DataFrame) -> DataFrame:
+    """Only status-200 fetches can be valid.  Stating it before parsing lets the
+    filter reach the scan, and error bodies are never parsed."""
+    return records.where(F.col("http_status") == 200)
+
+
 def flatten_catalog_records(records: DataFrame) -> DataFrame:
     """One flat record row per distinct valid fetch_id."""
-    return (parse_fetches(records).where("valid")
+    return (parse_fetches(_status_ok(records)).where("valid")
             .select("fetch_id", "artist_id", "fetched_at", *RECORD_FIELDS)
             .dropDuplicates(["fetch_id"]))
 
@@ -80,6 +86,6 @@ def current_records(valid: DataFrame) -> DataFrame:
 
 def current_catalog(records: DataFrame) -> DataFrame:
     """The current catalog: one row per artist with a valid fetch."""
-    valid = (parse_fetches(records).where("valid")
+    valid = (parse_fetches(_status_ok(records)).where("valid")
              .select("fetch_id", "artist_id", "fetched_at", *RECORD_FIELDS))
     return current_records(valid)
