@@ -6,8 +6,9 @@ the share of good texts is known, so what good texts add to the loss of calling
 unlabelled texts bad can be subtracted, and the remainder is kept from falling
 below zero, which would be overfitting.
 
-A text is described by its bytes and words alone: how often each byte occurs,
-its length, and how long and how varied its words are.
+A text is described by its characters and words alone: how much of it is
+letters, capitals, digits, marks and symbols, how often a word follows itself,
+how varied and how long the words are, and the text's length.
 """
 
 from __future__ import annotations
@@ -29,23 +30,40 @@ SAMPLE = 10_000
 ACCEPT = 0.7
 
 
+def _kinds_of_bytes() -> np.ndarray:
+    """The kind of each byte: small letters and all letters outside ASCII,
+    capitals, digits, spaces, line breaks, marks of a clause, other marks of
+    prose, and the remaining symbols."""
+    kinds = np.full(256, 7)
+    kinds[128:] = 0
+    for kind, members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
+                                    b" \t", b"\n\r", b".,", b";:'\"-?!()")):
+        kinds[list(members)] = kind
+    return kinds
+
+
+_KINDS = _kinds_of_bytes()
+
+
 def describe(texts: pa.Array) -> np.ndarray:
     """One row of features per text."""
     data, offsets = text_bytes(texts)
     n, size = len(texts), np.diff(offsets)
-    owner = np.repeat(np.arange(n) * 256, size)
-    counts = np.bincount(owner + data, minlength=n * 256).reshape(n, 256)
+    counts = np.bincount(np.repeat(np.arange(n) * 8, size) + _KINDS[data], minlength=n * 8).reshape(n, 8)
     words = hash_words(texts)
     n_words = np.diff(words.first)
     text = np.repeat(np.arange(n), n_words)
+    again = np.zeros(len(text), bool)
+    again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])
     order = np.lexsort((words.hashes, text))
-    hashes, text = words.hashes[order], text[order]
+    hashes, owner = words.hashes[order], text[order]
     first_seen = np.ones(len(text), bool)
-    first_seen[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    distinct = np.bincount(text[first_seen], minlength=n)
+    first_seen[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     some = np.maximum(n_words, 1)
-    return np.column_stack([np.sqrt(counts / np.maximum(size, 1)[:, None]), np.log1p(size), np.log1p(size / some),
-                            distinct / some]).astype(np.float32)
+    return np.column_stack([np.sqrt(counts / np.maximum(size, 1)[:, None]),
+                            np.sqrt(np.bincount(text[again], minlength=n) / some),
+                            np.bincount(owner[first_seen], minlength=n) / some,
+                            np.log1p(size), np.log1p(size / some)]).astype(np.float32)
 
 
 @dataclass
