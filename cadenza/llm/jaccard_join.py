@@ -197,9 +197,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = _texts(docs, id_col, text_col)
     profiles = cut_lineage(shingle_profiles(texts, length))
-    sets = (profiles.where("n_shingles > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("n_shingles", "parities")).alias("s"))
-            .select("set_id", "first_id", F.col("s.n_shingles").alias("n"), "s.parities"))
+    sets = cut_lineage(profiles.where("n_shingles > 0").groupBy("set_id")
+                       .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("n_shingles", "parities")).alias("s"))
+                       .select("set_id", "first_id", F.col("s.n_shingles").alias("n"), "s.parities"))
 
     counts = shingle_counts(texts, length)
     mean = counts.mean()
