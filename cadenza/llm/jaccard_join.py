@@ -8,11 +8,8 @@ scanning the lists.  Small sets are entered under each pair of them: more keys
 per set, but a pair is far rarer than a shingle.  The size at which pairs stop
 paying is chosen from the corpus' own counts.
 
-*Pairs.*  Sets under one key are not compared all with all.  First each is
-compared with the list's first set only.  A list whose sets are all connected
-then needs no more; otherwise those still apart from the first are compared with
-the rest.  No link between two groups can be missed, and a thousand near copies
-cost a thousand comparisons per list.
+*Pairs.*  Sets under one key are not compared all with all but joined to groups
+step by step (``linking``).
 
 *Comparison.*  Each set has a bitmap of parities, from which follows a lower
 bound of the difference of two sets.  Only pairs that pass it are compared
@@ -31,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from cadenza.llm.linking import link_lists
 from cadenza.llm.text import whole_text
 from cadenza.llm.words import hash_words, scatter, shingle_sets, slices
-from cadenza.operators.components import connected_components
 from cadenza.session import cut_lineage
 from cadenza.sources.tables import read_table
 
@@ -212,36 +209,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     entries = list_entries(texts, length, percent, frequent, boundary)
     one_list = Window.partitionBy("key", "part")
     shared = (F.col("part") > 0) | (F.min("set_id").over(one_list) != F.max("set_id").over(one_list))
-    lists = cut_lineage(entries.withColumn("_shared", shared).where("_shared").select("key", "set_id", "n").distinct())
-    heads = (lists.groupBy("key").agg(F.min(F.struct("set_id", "n")).alias("head"), F.count("*").alias("_length"))
-             .where("_length > 1").select("key", F.col("head.set_id").alias("head"), F.col("head.n").alias("head_n")))
-
-    def fits(n: str, m: str):
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    def links(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(linked_pairs(pairs, sets, texts, length, percent))
-
-    to_head = (lists.join(heads, "key").where((F.col("set_id") != F.col("head")) & fits("n", "head_n"))
-               .select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct())
-    found = links(to_head)
-
-    groups = connected_components(found)
-    placed = (lists.join(groups, F.col("set_id") == F.col("node"), "left")
-              .select("key", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
-    head_groups = heads.join(groups, F.col("head") == F.col("node"), "left").select(
-        "key", "head", F.coalesce("component", "head").alias("head_component"))
-    placed = cut_lineage(placed.join(head_groups, "key")
-                         .withColumn("apart", F.col("component") != F.col("head_component")))
-    apart = placed.where("apart").select("key", F.col("set_id").alias("a"), F.col("n").alias("a_n"),
-                                         F.col("component").alias("a_component"))
-    rest = placed.where("set_id != head").select("key", F.col("set_id").alias("b"), "n", "component", F.col("apart").alias("b_apart"))
-    untried = (apart.join(rest, "key").where((F.col("a_component") != F.col("component")) & fits("a_n", "n")
-                                             & (~F.col("b_apart") | (F.col("a") < F.col("b"))))
-               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    found = found.union(links(untried))
-
-    members = (sets.join(connected_components(found), F.col("set_id") == F.col("node"), "left")
+    lists = cut_lineage(entries.withColumn("_shared", shared).where("_shared").select("key", F.col("set_id").alias("item"), F.col("n").alias("trait")).distinct())
+    groups = link_lists(lists, lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent,
+                        lambda pairs: linked_pairs(pairs, sets, texts, length, percent))
+    members = (sets.join(groups, F.col("set_id") == F.col("node"), "left")
                .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = members.join(smallest, "component").select("set_id", "component_id")

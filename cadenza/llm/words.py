@@ -23,7 +23,7 @@ _SPACES = b"\x20\x09\x0A\x0B\x0C\x0D"
 _byte = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 _IS_SPACE = np.isin(_byte, np.frombuffer(_SPACES, np.uint8))
-_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 _WEIGHTS = np.random.default_rng(2).integers(1, 1 << 63, 1 << 12, dtype=np.uint64) | np.uint64(1)
 
 
@@ -75,8 +75,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = WINDOW) -> I
         row = end
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of ``texts`` (no nulls), A-Z counting as a-z."""
+def hash_words(texts: pa.Array, byte_values: np.ndarray = BYTE_VALUES) -> Words:
+    """Hash every word of ``texts`` (no nulls), A-Z counting as a-z.
+
+    Bytes with equal ``byte_values`` count as equal; those with 0 do not count at
+    the end of a word."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_IS_SPACE[data]
@@ -92,7 +95,7 @@ def hash_words(texts: pa.Array) -> Words:
         stop = max(word + 1, int(np.searchsorted(end, start[word] + WINDOW, side="right")))
         a, b = start[word], end[stop - 1]
         n = max(WINDOW, 1 << int(b - a).bit_length())
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data[a:b]] * _powers(_BASE, n)[:b - a])))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(byte_values[data[a:b]] * _powers(_BASE, n)[:b - a])))
         s = start[word:stop] - a
         hashes[word:stop] = (sums[end[word:stop] - a] - sums[s]) * _powers(pow(_BASE, -1, 1 << 64), n)[s]
         word = stop
