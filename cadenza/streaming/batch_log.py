@@ -1,10 +1,11 @@
 """Append-only batch logs for streaming merges without a table format.
 
 Each micro-batch writes its delta to ``<root>/batch_id=<n>/attempt=<uuid>``
-and never touches earlier output.  A batch replayed after a failure (Spark
-re-runs the last uncommitted batch with the same input) writes a second,
-identical attempt; readers keep one attempt per batch, so replays never count
-twice.  The current table is a merge over the log; :func:`compact` writes it
+and never touches earlier output.  Once all of it is written, a one-row commit
+names the attempt; what a crash left half-written has none and is never read.
+A batch replayed after a failure (Spark re-runs the last uncommitted batch with
+the same input) writes a second, identical attempt; readers keep one committed
+attempt per batch, so replays never count twice.  The current table is a merge over the log; :func:`compact` writes it
 once as a plain snapshot.
 """
 
@@ -35,22 +36,26 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.parquet(f"{root}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    commit = df.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def read_log(spark: SparkSession, root: str, schema: StructType | str,
              before: int | None = None) -> DataFrame:
-    """All batches of a log (only those below ``before`` if given), one
+    """All committed batches of a log (only those below ``before`` if given), one
     attempt per batch.  A log with no batches yet is an empty table."""
     try:
+        commits = spark.read.parquet(f"{root}/commits")
         log = spark.read.option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*")
     except AnalysisException:
         empty = spark.createDataFrame([], schema)
         return empty.withColumn("batch_id", F.lit(0).cast("int"))
     if before is not None:
         log = log.where(F.col("batch_id") < before)
-    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_stream(stream: DataFrame, step, checkpoint: str, available_now: bool = True,

@@ -1,13 +1,12 @@
 """Keep the current catalog up to date while the fetch log arrives as a stream.
 
-Repeated rows are exact copies sharing ``ingested_at``, so a watermark on
-``ingested_at`` bounds the de-duplication state.  Each micro-batch is
-validated as in batch ingestion; invalid rows go to the quarantine log and
-each artist's best valid fetch of the batch, with the batch's count of
-distinct valid fetches, goes to the catalog log.  The current table keeps,
-per artist, the fetch with the latest ``fetched_at`` (ties to the larger
-fetch id) and sums the counts, so late rows never replace newer records and
-the result does not depend on how the input was batched.
+Each micro-batch is validated as in batch ingestion; invalid rows go to the
+quarantine log, each artist's best valid fetch of the batch to the catalog log,
+and the ids of its valid fetches to the fetch log.  The current table keeps, per
+artist, the fetch with the latest ``fetched_at`` (ties to the larger fetch id)
+and counts the distinct ids.  Repeats may therefore arrive in any batch, however
+late, and rows may arrive in any order: nothing is dropped for its age, and the
+result does not depend on how the input was batched.
 """
 
 from __future__ import annotations
@@ -19,16 +18,13 @@ from cadenza.sources import catalog_log as log
 from cadenza.streaming import batch_log as B
 
 DELTA_SCHEMA = ("artist_id string, r struct<fetched_at:timestamp,fetch_id:bigint,name:string,"
-                "tags:array<string>,popularity:int,followers:bigint>, n bigint")
+                "tags:array<string>,popularity:int,followers:bigint>")
+FETCH_SCHEMA = "artist_id string, fetch_id bigint"
 QUARANTINE_SCHEMA = "fetch_id bigint, artist_id string, http_status int, reason string"
 
 
-def start(records: DataFrame, out: str, checkpoint: str, dedupe_delay: str = "1 hour",
-          available_now: bool = True):
+def start(records: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Run the merge over a streaming fetch log; logs are written under ``out``."""
-    deduped = (records.withWatermark("ingested_at", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["fetch_id"]))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = log.parse_fetches(batch).persist()
         B.append_batch(parsed.where(~F.col("valid"))
@@ -36,21 +32,21 @@ def start(records: DataFrame, out: str, checkpoint: str, dedupe_delay: str = "1
                        f"{out}/quarantine_log", batch_id)
         rec = F.struct("fetched_at", "fetch_id", *log.RECORD_FIELDS)
         delta = (parsed.where("valid").groupBy("artist_id")
-                 .agg(F.max_by(rec, F.struct("fetched_at", "fetch_id")).alias("r"),
-                      F.count("*").alias("n")))
+                 .agg(F.max_by(rec, F.struct("fetched_at", "fetch_id")).alias("r")))
+        B.append_batch(parsed.where("valid").select("artist_id", "fetch_id").distinct(), f"{out}/fetch_log", batch_id)
         B.append_batch(delta, f"{out}/catalog_log", batch_id)
         parsed.unpersist()
 
-    return B.run_stream(deduped, merge, checkpoint, available_now)
+    return B.run_stream(records, merge, checkpoint, available_now)
 
 
 def current(spark: SparkSession, out: str) -> DataFrame:
     """The catalog as of the last committed batch."""
     deltas = B.read_log(spark, f"{out}/catalog_log", DELTA_SCHEMA)
-    merged = deltas.groupBy("artist_id").agg(
-        F.max_by("r", F.struct("r.fetched_at", "r.fetch_id")).alias("r"),
-        F.sum("n").alias("n_fetches"))
-    return merged.select("artist_id", *[F.col(f"r.{c}").alias(c) for c in log.RECORD_FIELDS],
+    latest = deltas.groupBy("artist_id").agg(F.max_by("r", F.struct("r.fetched_at", "r.fetch_id")).alias("r"))
+    fetches = (B.read_log(spark, f"{out}/fetch_log", FETCH_SCHEMA).select("artist_id", "fetch_id").distinct()
+               .groupBy("artist_id").agg(F.count("*").alias("n_fetches")))
+    return latest.join(fetches, "artist_id").select("artist_id", *[F.col(f"r.{c}").alias(c) for c in log.RECORD_FIELDS],
                          F.col("r.fetched_at").alias("fetched_at"), "n_fetches")
 
 

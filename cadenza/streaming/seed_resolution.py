@@ -1,7 +1,7 @@
 """Resolve ranked names as they arrive, with a cache that grows as it goes.
 
-Seeds arrive in ``listed_at`` order; copies share ``listed_at``, so a
-watermark bounds their de-duplication state.  Batch ``n`` resolves against
+Copies of a seed may arrive in any batch and are counted once when the logs are
+read, so no row is dropped for being late.  Batch ``n`` resolves against
 the starting cache plus every name that batches before ``n`` resolved by
 search, so a replayed batch sees exactly the cache it saw the first time.
 A name resolves to the same artist by either route, so the union of all
@@ -25,16 +25,14 @@ REJECT_SCHEMA = "entry_id bigint, chart_id bigint, ranking bigint, query_name st
 
 
 def start(seeds: DataFrame, cache: DataFrame, hits: DataFrame, responses: DataFrame,
-          out: str, checkpoint: str, dedupe_delay: str = "1 hour", available_now: bool = True):
+          out: str, checkpoint: str, available_now: bool = True):
     """``hits`` and ``responses`` are the latest stored search hits and
     responses per name (static tables, reused by every batch)."""
     spark = seeds.sparkSession
     start_cache = cache.select("cache_key", "id", "name", "genres", "popularity", "followers")
-    deduped = (seeds.withWatermark("listed_at", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["entry_id"]))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select("entry_id", "chart_id", "ranking", "query_name", "listed_at")
+        rows = (batch.select("entry_id", "chart_id", "ranking", "query_name", "listed_at").dropDuplicates(["entry_id"])
                 .withColumn("usable", ~is_blank(F.col("query_name"))))
         added = B.read_log(spark, f"{out}/cache_log", CACHE_SCHEMA, before=batch_id).drop("batch_id")
         known = start_cache.unionByName(added)
@@ -50,7 +48,7 @@ def start(seeds: DataFrame, cache: DataFrame, hits: DataFrame, responses: DataFr
                        f"{out}/cache_log", batch_id)
         resolved.unpersist()
 
-    return B.run_stream(deduped, step, checkpoint, available_now)
+    return B.run_stream(seeds, step, checkpoint, available_now)
 
 
 def resolved(spark: SparkSession, out: str) -> DataFrame:
