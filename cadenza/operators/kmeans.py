@@ -2,17 +2,17 @@
 
 An elbow sweep is 300 fits (k = 1..30, ten restarts).  Fitting them one by
 one would scan the data thousands of times, so every (k, restart) model
-advances together: each k-means++ seeding step and each Lloyd iteration is a
-single Spark job over the persisted points.  Inside a task, numpy computes
+advances together: each Lloyd iteration is a single Spark job over the
+persisted points.  Inside a task, numpy computes
 the distances of one partition to every active model's centres and emits
 per-model partial sums, which a JVM aggregate adds up per model.  Only
 centres (models x k x d numbers, independent of the row count) reach the
 driver, and they go back to the executors as a broadcast.
 
 Identical vectors are merged into one weighted point first, which changes
-no result and bounds the work for repetitive data.  Seeding randomness comes
-from a hash of each point, the seed, the model and the step, so the result
-does not depend on partitioning.
+no result and bounds the work for repetitive data.  Seeds are drawn on the
+driver from a bounded sample of the distinct vectors, those with the smallest
+hashes, so the result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -26,22 +26,12 @@ from pyspark.sql import functions as F
 
 from cadenza.session import cut_lineage
 
-_U64 = np.uint64
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """splitmix64 finaliser, vectorised."""
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> _U64(27))) * _U64(0x94D049BB133111EB)
-        return x ^ (x >> _U64(31))
-
-
-def _uniform(pid: np.ndarray, seed: int, model: int, step: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        salt = _U64((seed * 1_000_003 + model * 7_919 + step * 104_729) & 0xFFFFFFFFFFFFFFFF)
-        h = _mix(pid.astype(np.uint64) ^ _mix(np.array([salt], dtype=np.uint64))[0])
-    return ((h >> _U64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+#: Distinct vectors that seeds are drawn from at most; Lloyd iterations use all.
+SEED_SAMPLE = 8192
+#: Candidates of which each seeding step keeps the best.
+SEED_CANDIDATES = 5
+#: Rows whose distances to all centres are held at once.
+BLOCK_ROWS = 1000
 
 
 def weighted_points(features: DataFrame, col: str = "features") -> DataFrame:
@@ -72,48 +62,32 @@ class Model:
     history: list = field(default_factory=list)
 
 
-def _seed_step(points: DataFrame, models: list[Model], step: int, seed: int, dim: int):
-    """One k-means++ step: every model with k > step draws its next centre
-    with probability proportional to w * D^2 (exponential-clock sampling)."""
-    sc = points.sparkSession.sparkContext
-    active = [m for m in models if m.k > step]
-    state = sc.broadcast({m.model: (m.centers if step > 0 else None) for m in active})
-    salts = {m.model: m.k * 1000 + m.restart for m in active}
-
-    def pick(batches):
-        best = {}
-        centers = state.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, w, pid = _matrix(pdf)
-            xx = (x * x).sum(axis=1)
-            for mid, c in centers.items():
-                u = _uniform(pid, seed, salts[mid], step)
-                weight = w if c is None else w * _sq_dist(x, xx, c).min(axis=1)
-                with np.errstate(divide="ignore"):
-                    key = np.where(weight > 0, -np.log(u) / weight, np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (mid not in best or key[i] < best[mid][0]):
-                    best[mid] = (float(key[i]), x[i].tolist())
-        yield pd.DataFrame({"model": list(best), "key": [v[0] for v in best.values()],
-                            "x": [v[1] for v in best.values()]})
-
-    partial = points.mapInPandas(pick, "model int, key double, x array<double>")
-    if _small(points, len(active) * dim):
-        pdf = partial.toPandas()
-        chosen = {}
-        if len(pdf):
-            top = pdf.loc[pdf.groupby("model")["key"].idxmin()]
-            chosen = {int(m): np.asarray(x, dtype=np.float64) for m, x in zip(top["model"], top["x"])}
-    else:
-        picked = partial.groupBy("model").agg(F.min_by("x", "key").alias("x")).collect()
-        chosen = {r.model: np.array(r.x, dtype=np.float64) for r in picked}
-    state.unpersist()
-    for m in active:
-        if m.model in chosen:
-            row = chosen[m.model][None, :]
-            m.centers = row if m.centers is None else np.vstack([m.centers, row])
+def _blocks(batches):
+    for pdf in batches:
+        for start in range(0, len(pdf), BLOCK_ROWS):
+            yield pdf.iloc[start:start + BLOCK_ROWS]
+
+
+def seed_centers(x: np.ndarray, w: np.ndarray, k: int, seed: int, restart: int) -> np.ndarray:
+    """``k`` seeds by greedy k-means++: of several draws by weighted squared
+    distance, each step keeps the one that lowers the cost most.  The first
+    seeds do not depend on ``k``, so one run serves every smaller ``k``."""
+    draw = np.random.default_rng([seed, restart])
+    xx = (x * x).sum(axis=1)
+    chosen, nearest = [], np.ones(len(x))
+    for step in range(k):
+        weight = w * nearest
+        picks = draw.random(SEED_CANDIDATES)
+        if weight.sum() <= 0:
+            weight = w
+        tried = np.minimum(np.searchsorted(np.cumsum(weight), picks * weight.sum()), len(x) - 1)
+        distances = _sq_dist(x, xx, x[tried])
+        if step:
+            distances = np.minimum(distances, nearest[:, None])
+        best = int(np.argmin(w @ distances)) if step else 0
+        chosen.append(x[tried[best]])
+        nearest = distances[:, best]
+    return np.array(chosen)
 
 
 # Per-partition partials are collected straight to the driver only while
@@ -154,9 +128,7 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
         ids, offs, c_all = state.value
         cc = (c_all * c_all).sum(axis=1)
         acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _blocks(batches):
             x, w, _ = _matrix(pdf)
             xx = (x * x).sum(axis=1)
             d_all = np.maximum(xx[:, None] - 2.0 * (x @ c_all.T) + cc[None, :], 0.0)
@@ -222,32 +194,27 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
 
 
 def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int = 42,
-             max_iter: int = 300, tol: float = 1e-12, col: str = "features") -> list[Model]:
+             max_iter: int = 2000, tol: float = 1e-12, col: str = "features") -> list[Model]:
     """Fit every (k, restart) model; each runs Lloyd's algorithm to a fixed
-    point (no centre moves by more than ``tol``, squared) or ``max_iter``.
+    point (no centre moves by more than ``tol``, squared).
 
-    Returns all models; each model's ``inertia`` is the cost of its reported
+    With fewer than k distinct vectors, k is their number; without any vector
+    there is no model.  Each model's ``inertia`` is the cost of its reported
     centres.  An empty cluster is moved to the point farthest from its centre.
+    A fit that is still moving after ``max_iter`` steps raises an error.
     """
     points = cut_lineage(weighted_points(features, col).repartition(
-        max(1, features.sparkSession.sparkContext.defaultParallelism)).persist())
+        max(1, features.sparkSession.sparkContext.defaultParallelism))).persist()
     n_distinct = points.count()
-    dim = len(points.select("x").first()[0]) if n_distinct else 0
-    models = []
-    for k in ks:
-        if k < 1 or k > n_distinct:
-            continue
-        for r in range(restarts if k > 1 else 1):
-            models.append(Model(model=len(models), k=k, restart=r))
-    if not models:
-        points.unpersist()
-        return []
-    for step in range(max(m.k for m in models)):
-        _seed_step(points, models, step, seed, dim)
-    active = [m for m in models if m.centers is not None and m.centers.shape[0] == m.k]
-    for m in models:
-        if m not in active:
-            m.converged = True
+    ks = sorted({min(k, n_distinct) for k in ks if min(k, n_distinct) > 0})
+    models = [Model(model=i, k=k, restart=r) for i, (k, r) in
+              enumerate((k, r) for k in ks for r in range(restarts if k > 1 else 1))]
+    if models:
+        x, w, _ = _matrix(points.orderBy("pid", "x").limit(max(SEED_SAMPLE, ks[-1])).toPandas())
+        seeds = [seed_centers(x, w, ks[-1], seed, r) for r in range(restarts)]
+        for m in models:
+            m.centers = seeds[m.restart][:m.k]
+    active = list(models)
     while active:
         reduced = _lloyd_step(points, active)
         still = []
@@ -266,7 +233,8 @@ def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int =
             if shift <= tol and not len(empty):
                 m.converged = True
             elif m.iterations >= max_iter:
-                m.converged = False
+                points.unpersist()
+                raise RuntimeError(f"k-means with k = {m.k} still moves after {max_iter} steps")
             else:
                 m.centers = new
                 still.append(m)
@@ -286,8 +254,8 @@ def best_models(models: list[Model]) -> dict[int, Model]:
     return best
 
 
-def centers_frame(spark, model: Model) -> DataFrame:
-    rows = [(j, [float(v) for v in model.centers[j]]) for j in range(model.k)]
+def centers_frame(spark, model: Model | None) -> DataFrame:
+    rows = [(j, [float(v) for v in model.centers[j]]) for j in range(model.k)] if model else []
     return spark.createDataFrame(rows, "cluster int, center array<double>")
 
 

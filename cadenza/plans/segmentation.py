@@ -106,14 +106,18 @@ class Segmentation:
         return self.assembled[1]
 
     @cached_property
-    def model(self) -> km.Model:
+    def model(self) -> km.Model | None:
+        """The best fit with ``k`` clusters, or with as many as there are distinct
+        vectors; None for an empty table."""
         if "_sweep" in self.__dict__ and self.k in self._sweep:
             return self._sweep[self.k]
-        models = km.fit_many(self.features, [self.k], self.restarts, self.seed)
-        return km.best_models(models)[self.k]
+        best = km.best_models(km.fit_many(self.features, [self.k], self.restarts, self.seed))
+        return best[max(best)] if best else None
 
     @cached_property
     def labels(self) -> DataFrame:
+        if self.model is None:
+            return self.features.limit(0).select("ranking", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
         centers = [list(map(float, c)) for c in self.model.centers]
         return cut_lineage(km.assign_clusters(self.features, centers))
 
