@@ -2,7 +2,8 @@
 
 Each public function takes ``(spark, tables_dir)`` and returns a DataFrame.
 Jobs that must persist tables write them into a fresh run folder under the
-work folder (see :mod:`cadenza.session`); the newest snapshot is current.
+work folder (see :mod:`cadenza.session`).  The catalog is published there: readers
+of ``catalog`` get the newest snapshot, and older ones stay readable.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from cadenza.session import run_dir
 from cadenza.sources import catalog_log as log
 from cadenza.sources import cache_json
 from cadenza.sources.profiles import read_entity_profiles
+from cadenza.sources.snapshots import publish, read_published
 from cadenza.sources.tables import read_table, write_table
 
 
@@ -43,7 +45,8 @@ VALID_FETCH_SQL = """http_status = 200 AND payload IS NOT NULL AND json_valid(pa
     AND json_extract_string(payload, '$.id') = artist_id"""
 RECORD_FIELDS_SQL = """json_extract_string(payload, '$.name') AS name,
        coalesce(CAST(json_extract(payload, '$.genres') AS VARCHAR[]), []) AS tags,
-       CASE WHEN regexp_full_match(json_extract_string(payload, '$.popularity'), '[0-9]+')
+       CASE WHEN json_type(payload, '$.popularity') IN ('BIGINT', 'UBIGINT')
+                 OR regexp_full_match(json_extract_string(payload, '$.popularity'), '[0-9]+')
             THEN TRY_CAST(json_extract_string(payload, '$.popularity') AS INTEGER) END AS popularity,
        TRY_CAST(json_extract(payload, '$.followers.total') AS BIGINT) AS followers"""
 
@@ -142,9 +145,10 @@ def ingest_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .dropDuplicates(["fetch_id"]))
     write_table(quarantine, f"{out}/quarantine")
     valid = parsed.where("valid").select("fetch_id", "artist_id", "fetched_at", *log.RECORD_FIELDS)
-    write_table(log.current_records(valid), f"{out}/catalog")
+    path = write_table(log.current_records(valid), f"{out}/catalog")
     parsed.unpersist()
-    return spark.read.parquet(f"{out}/catalog")
+    publish(spark, "catalog", path)
+    return read_published(spark, "catalog")
 
 
 def quarantine_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:

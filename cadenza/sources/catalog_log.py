@@ -17,8 +17,9 @@ RECORD_FIELDS = ["name", "tags", "popularity", "followers"]
 
 def _popularity(v: Column) -> Column:
     # An integer, or a quoted string of digits; floats, words and others give NULL.
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.popularity", "variant"))
     text = F.try_variant_get(v, "$.popularity", "string")
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+$")), text.try_cast("int"))
 
 
 def parse_fetches(records: DataFrame) -> DataFrame:
@@ -27,10 +28,16 @@ def parse_fetches(records: DataFrame) -> DataFrame:
     ``reason`` is the first failed rule: 'status', 'unparsable' (no payload, or
     not a JSON object) or 'id_mismatch' (id absent, not a string, or unequal).
     """
-    v = F.try_parse_json("payload")
+    # A name that repeats in an object takes its last value, as JSON readers do.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser stops after the first value; as an array's only item, the
+    # payload cannot have anything behind it.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
     parsed = records.select(
         "fetch_id", "artist_id", "fetched_at", "ingested_at", "http_status",
-        F.when(F.col("payload").rlike(r"^\s*\{"), v).alias("v"))
+        F.when(F.col("payload").rlike(r"^\s*\{"), listed).alias("listed")).withColumn(
+        "v", F.when(F.try_variant_get("listed", "$[1]", "variant").isNull(),
+                    F.try_variant_get("listed", "$[0]", "variant"))).drop("listed")
     id_type = F.schema_of_variant(F.try_variant_get("v", "$.id", "variant"))
     id_text = F.try_variant_get("v", "$.id", "string")
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("status"))
@@ -73,19 +80,25 @@ def current_records(valid: DataFrame) -> DataFrame:
 
     The current record is the fetch with the latest ``fetched_at``, ties to the
     larger ``fetch_id``; ``ingested_at`` plays no part, so late rows never win.
-    ``n_fetches`` counts distinct valid fetch ids.  Both aggregates combine
-    map-side, so the hot artist does not gather its fetches into one task.
+    ``n_fetches`` counts distinct valid fetch ids.  The records are reduced by
+    themselves, so each task sends at most one record per artist; the ids are
+    counted from two narrow columns.
     """
-    order = F.struct("fetched_at", "fetch_id")
-    rec = F.struct("fetched_at", *RECORD_FIELDS)
-    agg = (valid.groupBy("artist_id")
-           .agg(F.max_by(rec, order).alias("r"), F.count_distinct("fetch_id").alias("n_fetches")))
-    return agg.select("artist_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS],
-                      F.col("r.fetched_at").alias("fetched_at"), "n_fetches")
+    counts = (valid.select("artist_id", "fetch_id").distinct()
+              .groupBy("artist_id").agg(F.count("*").alias("n_fetches")))
+    return latest_records(valid).join(counts, "artist_id")
+
+
+def latest_records(valid: DataFrame) -> DataFrame:
+    """The current record of each artist, without the number of its fetches."""
+    latest = valid.groupBy("artist_id").agg(
+        F.max_by(F.struct("fetched_at", *RECORD_FIELDS), F.struct("fetched_at", "fetch_id")).alias("r"))
+    return latest.select("artist_id", *[F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS],
+                         F.col("r.fetched_at").alias("fetched_at"))
 
 
 def current_catalog(records: DataFrame) -> DataFrame:
     """The current catalog: one row per artist with a valid fetch."""
     valid = (parse_fetches(_status_ok(records)).where("valid")
              .select("fetch_id", "artist_id", "fetched_at", *RECORD_FIELDS))
-    return current_records(valid)
+    return latest_records(valid)

@@ -9,6 +9,10 @@ from cadenza.functions.text import list_literal, parse_list_literal
 
 CSV_COLUMNS = ["id", "name", "genres", "popularity", "followers", "ranking"]
 
+# In the file, "" is an empty text and nothing at all is a null.  Spark's reader
+# makes both null unless the former is given another name while reading.
+_EMPTY = "\u0000"
+
 
 def read_entity_profiles(profiles: DataFrame) -> DataFrame:
     """Decode ``genres`` list literals into ``tags`` arrays, items exactly as
@@ -33,6 +37,7 @@ def write_entity_csv(entities: DataFrame, path: str, mode: str = "errorifexists"
     are quoted, and quotes are doubled, so they read back unchanged."""
     (entity_csv_frame(entities).write.mode(mode)
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -40,5 +45,6 @@ def write_entity_csv(entities: DataFrame, path: str, mode: str = "errorifexists"
 def read_entity_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_entity_csv` back as text fields."""
     schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
-    return (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(path))
+    rows = (spark.read.schema(schema).option("header", True).option("quote", '"')
+            .option("escape", '"').option("multiLine", True).option("emptyValue", _EMPTY).csv(path))
+    return rows.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in CSV_COLUMNS])
