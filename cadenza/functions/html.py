@@ -85,7 +85,8 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
-        boundary = {"table"} if tag in CELL | {"tr"} | ROW_GROUP else set()
+        # A stray end tag never closes the cell or table around it.
+        boundary = set() if tag == "table" else {"table"} if tag in CELL | {"tr"} | ROW_GROUP else CELL | {"table"}
         self._close_to({tag}, boundary)
 
     def handle_data(self, data):

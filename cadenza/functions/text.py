@@ -10,6 +10,8 @@ Arrow-batched pandas UDFs.
 from __future__ import annotations
 
 import difflib
+import functools
+import sys
 import unicodedata
 
 import pandas as pd
@@ -31,12 +33,18 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | col.rlike(r"(?U)^\s*$")
 
 
+@functools.cache
+def _without_marks() -> dict[int, None]:
+    """A translation table that removes every nonspacing mark."""
+    return {c: None for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Mn"}
+
+
 def name_key_py(text: str | None) -> str:
-    """Decompose to NFD, drop nonspacing marks (category Mn), lower-case."""
-    if not text:
-        return ""
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
+    """The match key of a name: lower case, accents removed; '' for none.  Plain
+    ASCII names, the great majority, have no accents to look for."""
+    if not text or text.isascii():
+        return (text or "").lower()
+    return unicodedata.normalize("NFD", text).translate(_without_marks()).lower()
 
 
 @F.pandas_udf(T.StringType())
@@ -120,7 +128,8 @@ def list_literal(tags: Column) -> Column:
 
 
 def parse_list_literal(text: Column) -> Column:
-    """Decode a list literal written by :func:`list_literal` (or by Python's
-    ``repr`` of a list of strings) into an array, items exactly as written."""
-    return F.from_json(text, T.ArrayType(T.StringType()),
-                       {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
+    """Decode a list literal written by :func:`list_literal` into an array, items
+    exactly as written: line breaks and backslashes mean themselves.  A text that
+    is no list gives NULL."""
+    items = F.regexp_extract_all(text, F.lit(r"""(?s)'[^']*'|"[^"]*\""""), 0)
+    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.transform(items, lambda i: F.substr(i, F.lit(2), F.length(i) - 2)))

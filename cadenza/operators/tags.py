@@ -106,7 +106,8 @@ def split_tag_text(text: Column, separators: tuple = ("\n", ",", ";")) -> Column
 
 def lexicon_pattern(terms: list[str]) -> str:
     """Whole-word alternation in list order: at a position, the earliest term wins."""
-    return r"(?U)\b(?:" + "|".join(_quote(t) for t in terms) + r")\b"
+    letter = r"[\p{L}\p{Nd}_]"
+    return f"(?<!{letter})(?:" + "|".join(_quote(t) for t in terms) + f")(?!{letter})"
 
 
 def lexicon_matches(texts: DataFrame, terms: list[str], keys: list[str],
