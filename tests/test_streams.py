@@ -113,3 +113,27 @@ def test_page_stream_keeps_latest_fetch(spark):
     ok = P.page_tags(latest.where("http_status = 200"), mapping, ["url", "page_id"])
     failed = latest.where("http_status != 200").select("url", "page_id", F.array().cast("array<string>").alias("tags"))
     assert same_rows(page_tags.current(spark, out), ok.unionByName(failed), ["url", "page_id", "tags"])
+
+
+def test_half_written_attempt_is_ignored(spark):
+    folder = tempfile.mkdtemp(prefix="cadenza-test-")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    rows.limit(1).write.parquet(f"{folder}/log/batch_id=0/attempt=a0000")  # the process died here, before its commit
+    assert B.read_log(spark, f"{folder}/log", "k string, v int").count() == 0
+    B.append_batch(rows, f"{folder}/log", 0)
+    assert B.read_log(spark, f"{folder}/log", "k string, v int").count() == 2
+
+
+def test_late_fetches_are_kept_whatever_the_file_order(spark):
+    """Made-up fetches of three artists; the oldest arrives last, with a repeat."""
+    folder = tempfile.mkdtemp(prefix="cadenza-test-")
+    payload = '{"id": "%s", "name": "%s", "popularity": 5}'
+    days = {"c": 20, "b": 10, "a": 1}
+    for n, (artist, day) in enumerate(days.items()):
+        rows = [(i, a, f"2024-01-{days[a]:02d} 00:00:00", payload % (a, a)) for i, a in ((n, artist), (0, "c"))]
+        (spark.createDataFrame(rows, "fetch_id long, artist_id string, at string, payload string")
+         .selectExpr("fetch_id", "artist_id", "timestamp(at) AS fetched_at", "timestamp(at) AS ingested_at", "200 AS http_status", "payload")
+         .coalesce(1).write.mode("append").parquet(f"{folder}/artist_records.parquet"))
+    catalog_upserts.start(B.stream_table(spark, folder, "artist_records", 1), f"{folder}/out", f"{folder}/ck")
+    assert {(r.artist_id, r.n_fetches) for r in catalog_upserts.current(spark, f"{folder}/out").collect()} == {
+        ("a", 1), ("b", 1), ("c", 1)}

@@ -55,19 +55,30 @@ def test_clean_tags(spark):
     assert got == [["pop", "soul"], [], []]
 
 
-def py_segment(text, terms):
-    if not isinstance(text, str):
-        return []
-    for t in terms:
-        text = re.sub(re.escape(t), f" {t.lower()} ", text, flags=re.IGNORECASE)
-    return [g for g in re.split(r"\s+", text.lower()) if g]
-
-
-def test_segment_tags_matches_python(frame):
+def test_segment_tags_pads_terms_in_list_order(frame):
     terms = ["r&g", "soul", "pop", "rock", "moss pop", "sky-pop"]
-    texts = ["Popcountryfolk", "MOSS POPsoul", "sky-pop rock", None, "r&gsoul pop", ""]
-    got = [r.s for r in frame(texts).orderBy("i").select(T.segment_tags(F.col("t"), terms).alias("s")).collect()]
-    assert got == [py_segment(t, terms) for t in texts]
+    want = {"Popcountryfolk": ["pop", "countryfolk"],
+            "MOSS POPsoul": ["moss", "pop", "soul"],  # 'pop' is padded before 'moss pop' is looked for
+            "sky-pop rock": ["sky-", "pop", "rock"],
+            None: [], "r&gsoul pop": ["r&g", "soul", "pop"], "": []}
+    got = [r.s for r in frame(list(want)).orderBy("i").select(T.segment_tags(F.col("t"), terms).alias("s")).collect()]
+    assert got == list(want.values())
+
+
+def test_lexicon_terms_end_at_letters_digits_and_underscores(frame):
+    texts = ["pop\u0301 pop_ pop9 épop pop", "(pop)-rock"]  # a combining accent is no word character
+    rows = T.lexicon_matches(frame(texts), ["pop", "rock"], ["i"], "t").collect()
+    assert [r.term for r in sorted(rows)] == ["pop", "pop", "pop", "rock"]
+
+
+def test_stray_end_tags_leave_the_cell_open():
+    """A made-up infobox whose genre cell holds end tags without a start."""
+    for tag in ("div", "span", "p", "li"):
+        page = (f"<div><table class='infobox'><tr><th>Genres</th><td><a>pop</a></{tag}>, <a>moss rock</a></td></tr>"
+                "<tr><td>after</td></tr></table></div>")
+        assert H.infobox_items(page) == ["pop", "moss rock"]
+        assert H.infobox_text(page) == "pop, moss rock"
+        assert H.element_texts(page) == ["pop, moss rock", "after"]
 
 
 def py_split(text):
