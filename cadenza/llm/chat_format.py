@@ -33,7 +33,8 @@ class Layout:
     ``fields`` names, in order, single fields and the role each speaks with:
     neighbours with one role form one turn, joined by a blank line.  Or
     ``messages`` names a list whose items hold ``role`` and ``text`` fields.
-    Records may lack the ``optional`` fields.
+    Records may lack the ``optional`` fields; a turn of these alone is left out
+    when it is empty.
     """
 
     fields: tuple[tuple[str, str], ...] = ()
@@ -60,7 +61,8 @@ class Layout:
         for role, group in itertools.groupby(self.fields, key=lambda field: field[1]):
             texts = [F.nullif(F.try_variant_get(record, f"$.{name}", "string"), F.lit("")) for name, _ in group]
             turns.append(_turn(F.lit(role), F.concat_ws("\n\n", *texts)))
-        return F.array(*turns)
+        needed = {role for name, role in self.fields if name not in self.optional}
+        return F.filter(F.array(*turns), lambda t: (t["text"] != "") | t["role"].isin(*needed))
 
 
 #: Common layouts of public chat and instruction sets.
