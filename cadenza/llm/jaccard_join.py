@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from cadenza.llm.linking import link_lists
+from cadenza.llm.membership import passes, wanted_filter
 from cadenza.llm.text import whole_text
 from cadenza.llm.words import hash_words, scatter, shingle_sets, slices
 from cadenza.session import cut_lineage
@@ -233,26 +234,29 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: in
         return pd.Series([_linked(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True)), percent)
                           for x, y in both], dtype=bool)
 
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("parities").alias(f"{name}_p"))
+
+    close = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(possible("a_p", "a_n", "b_p", "b_n"))
+                        .select("a", "b"))
+    wanted = wanted_filter(close.select("a").union(close.select("b")))
+
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()  # copies are spelled out once per task
         for batch in batches:
             for part in slices(batch):
                 shingles, first = shingle_sets(hash_words(part.column("text")), length)
-                yield pa.record_batch([pa.array(_set_ids(shingles, first)),
-                                       pa.array([shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)],
-                                                pa.binary())], names=["set_id", "shingles"])
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("parities").alias(f"{name}_p"),
-                           F.col("first_id").alias(f"{name}_doc"))
-
-    close = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(possible("a_p", "a_n", "b_p", "b_n"))
-                        .select("a", "b", "a_doc", "b_doc"))
-    wanted = close.select(F.col("a_doc").alias("doc_id")).union(close.select("b_doc")).distinct()
-    spelled = cut_lineage(texts.join(wanted, "doc_id", "left_semi").select("text")
-                          .mapInArrow(spell_out, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+                ids = _set_ids(shingles, first)
+                rows = {int(ids[i]): i for i in np.flatnonzero(passes(wanted, ids)) if int(ids[i]) not in done}
+                done.update(rows)
+                yield pa.record_batch([pa.array(list(rows), pa.int64()),
+                                       pa.array([shingles[first[i]:first[i + 1]].tobytes() for i in rows.values()], pa.binary())],
+                                      names=["set_id", "shingles"])
+
+    spelled = cut_lineage(texts.select("text").mapInArrow(spell_out, "set_id long, shingles binary").dropDuplicates(["set_id"]))
     left = spelled.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_s"))
     right = spelled.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_s"))
-    return (close.select("a", "b").join(left, "a").join(right, "b").where(similar("a_s", "b_s")).select("a", "b"))
+    return (close.join(left, "a").join(right, "b").where(similar("a_s", "b_s")).select("a", "b"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
