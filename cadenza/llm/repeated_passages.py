@@ -1,16 +1,14 @@
-"""Passages that repeat across documents, by a sparse suffix array.
-
-A full suffix array holds a suffix for every word of the corpus.  Here only those
-are kept that begin at a minimiser: in every stretch of windows, the run of
-words with the smallest hash.  Which words these are depends on the words alone,
-so a passage that is long enough has a kept suffix at the same place in each of
-its copies.
-
-Suffixes whose first words occur once are dropped.  The others are sorted by the
-words that follow, each is compared with its neighbours, and matches are
-extended to the right and to the left.  The next kept suffix is never further
-than the extension reaches, so together the matches cover a passage of any
-length.
+"""Passages that repeat across documents, by the hashes of their windows.
+
+A window is a run of as many words as the shortest passage has, and one begins
+at almost every word.  Grouping them all would be costly, so each window is
+first known by its minimiser: the smallest hash among the short runs of words in
+it.  Equal windows have equal minimisers, so a window whose minimiser occurs once
+in the corpus cannot repeat and is left out.
+
+The others are grouped by their hash, and each is compared with the first place
+of its group.  Windows that overlap are joined, so together they cover a passage
+of any length.
 """
 
 from __future__ import annotations
@@ -18,24 +16,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from cadenza.llm.text import whole_text
-from cadenza.llm.words import Words, hash_runs, hash_words, slices
+from cadenza.llm.words import Words, hash_runs, hash_words, scatter, slices
 from cadenza.sources.tables import read_table
 
-#: Words of a suffix that must be equal before suffixes are sorted.
+#: Words of the short runs among which a window's minimiser is chosen.
 HEAD = 10
-#: Suffixes with one head that are sorted together at most.
-LIST_PART = 20_000
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) of every ``width`` neighbours."""
+    """``pick`` (such as the minimum) of every ``width`` neighbours."""
     span = 1
     while 2 * span <= width:
         values = pick(values[:-span], values[span:])
@@ -43,44 +37,25 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def kept_suffixes(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the kept suffixes begin, as word numbers of the batch, and the hash
-    of each one's first ``HEAD`` words.
+def _chain(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash for two runs of words, in this order."""
+    return scatter(a * np.uint64(0x9E3779B97F4A7C15) + b)
+
 
-    Equal passages of ``least`` words or more have an equal suffix kept.
+def minimisers(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the windows of ``least`` words begin, as word numbers of the batch,
+    and each one's minimiser; then where minimisers stand, and their hashes.
     """
-    heads, width = hash_runs(words, HEAD), least - HEAD + 1
+    heads, width = hash_runs(words, min(HEAD, least)), least - min(HEAD, least) + 1
     if len(heads) < least:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    smallest = _sliding(heads, width, np.minimum)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    smallest = _sliding(heads, width, np.minimum)[:len(heads) - least + 1]
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    within = text[:len(smallest)] == text[np.minimum(np.arange(len(smallest)) + least - 1, len(text) - 1)]
-    within &= np.arange(len(smallest)) + least <= len(text)
+    within = text[:len(smallest)] == text[least - 1:]
     edge = np.zeros(width - 1, np.uint64)
     highest = _sliding(np.concatenate((edge, np.where(within, smallest, 0), edge)), width, np.maximum)
-    at = np.flatnonzero((highest == heads[:len(highest)]) & (highest > 0))
-    return at, heads[at]
-
-
-def _contexts(words: Words, at: np.ndarray, text: int, reach: int) -> tuple[bytes, bytes]:
-    """The words from ``at`` onwards, and those before it in reverse, at most
-    ``reach`` each, as four sortable bytes per word."""
-    short = (words.hashes[max(words.first[text], at - reach):min(words.first[text + 1], at + reach)] >> np.uint64(32)).astype(">u4")
-    middle = int(min(at - words.first[text], reach))
-    return short[middle:].tobytes(), short[:middle][::-1].tobytes()
-
-
-@F.pandas_udf(IntegerType())
-def common_words(a: pd.Series, b: pd.Series) -> pd.Series:
-    """How many words two contexts have in common from their start; 0 for null."""
-    def count(x, y) -> int:
-        if x is None or y is None:
-            return 0
-        n = min(len(x), len(y)) // 4
-        differ = np.flatnonzero(np.frombuffer(x, np.uint32, n) != np.frombuffer(y, np.uint32, n))
-        return int(differ[0]) if len(differ) else n
-
-    return pd.Series([count(x, y) for x, y in zip(a, b, strict=True)], dtype="int32")
+    at, window = np.flatnonzero((highest == heads[:len(highest)]) & (highest > 0)), np.flatnonzero(within)
+    return window, smallest[window].view(np.int64), at, heads[at].view(np.int64)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
@@ -92,10 +67,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in ``first_id``, is not listed itself, so cutting out all listed passages
     leaves one copy.  A passage may repeat inside one text.  A-Z count as a-z.
 
-    A head of more than ``LIST_PART`` suffixes is sorted in parts, each with a
-    first place of its own.  Null and empty texts have no passages.  Rows that
-    repeat an id are read as one text each and reported under that id; an empty
-    table gives an empty result.  Other columns are ignored.
+    Null and empty texts have no passages.  Rows that repeat an id are read as
+    one text each and reported under that id; an empty table gives an empty
+    result.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -104,69 +78,41 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             for part in slices(batch):
                 words = hash_words(part.column("text"))
-                at, head = kept_suffixes(words, least)
+                _, _, at, head = minimisers(words, least)
                 text = np.searchsorted(words.first, at, side="right") - 1
-                yield pa.record_batch([part.column("doc_id").take(pa.array(text)), pa.array(head.view(np.int64))],
-                                      names=["doc_id", "head"])
+                yield pa.record_batch([part.column("doc_id").take(pa.array(text)), pa.array(head)], names=["doc_id", "head"])
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 words = hash_words(part.column("text"))
-                at, head = kept_suffixes(words, least)
+                at, head, _, _ = minimisers(words, least)
                 text = np.searchsorted(words.first, at, side="right") - 1
-                wanted = part.column("heads")
-                shared = [{h["head"]: h["parts"] for h in heads} for heads in part.column("heads").to_pylist()]
-                rows = [(t, a, h, shared[t][h]) for t, a, h in zip(text.tolist(), at.tolist(), head.view(np.int64).tolist(), strict=True)
-                        if h in shared[t]]
-                sides = [_contexts(words, a, t, least) for t, a, _, _ in rows]
-                yield pa.record_batch(
-                    [part.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())),
-                     pa.array([r[1] - words.first[r[0]] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64()),
-                     pa.array([r[3] for r in rows], pa.int64()), pa.array([s[0] for s in sides], pa.binary()),
-                     pa.array([s[1] for s in sides], pa.binary())],
-                    names=["doc_id", "at", "head", "parts", "after", "before"])
+                bounds = np.searchsorted(text, np.arange(len(part) + 1))
+                shared = np.zeros(len(at), bool)
+                for i, wanted in enumerate(part.column("heads")):
+                    shared[bounds[i]:bounds[i + 1]] = np.isin(head[bounds[i]:bounds[i + 1]], wanted.values.to_numpy())
+                at, text = at[shared], text[shared]
+                hashes = _sliding(words.hashes, least, _chain) if len(at) else words.hashes
+                yield pa.record_batch([part.column("doc_id").take(pa.array(text)), pa.array(at - words.first[text]),
+                                       pa.array(hashes[at].view(np.int64))], names=["doc_id", "at", "window"])
 
     kept = texts.mapInArrow(heads, f"doc_id {id_type}, head long")
-    repeated = (kept.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
-                .select("head", F.ceil(F.col("n") / LIST_PART).alias("parts")))
+    repeated = kept.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
     by_text = (kept.distinct().join(repeated, "head").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("head", "parts")).alias("heads")))  # no more than the text has words
-    rows = (texts.join(by_text, "doc_id").select("doc_id", "text", "heads")
-            .mapInArrow(suffixes, f"doc_id {id_type}, at long, head long, parts long, after binary, before binary")
-            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).drop("parts"))
-
-    place = F.struct("doc_id", "at")
-    order = Window.partitionBy("head", "part").orderBy("after", "before", "doc_id", "at")
-    sorted_rows = (rows.withColumn("place", place)
-                   .withColumns({"last_place": F.lag("place").over(order), "next_place": F.lead("place").over(order),
-                                 "last_after": F.lag("after").over(order), "last_before": F.lag("before").over(order)})
-                   .withColumn("last_right", common_words("after", "last_after"))
-                   .withColumn("last_left", common_words("before", "last_before")).drop("last_after", "last_before"))
-    joined = F.col("last_right") + F.col("last_left") >= least
-    runs = (sorted_rows.withColumn("run", F.sum((~joined).cast("long")).over(order))
-            .withColumns({"next_right": F.lead("last_right").over(order), "next_left": F.lead("last_left").over(order)}))
-    one_run = Window.partitionBy("head", "part", "run")
-    compared = (runs.withColumn("first", F.min(F.struct("place", "after", "before")).over(one_run))
-                .withColumn("first_place", F.col("first.place")).where("first_place != place")
-                .withColumn("first_right", common_words("after", F.col("first.after")))
-                .withColumn("first_left", common_words("before", F.col("first.before"))))
-
-    def earlier(side: str, amount: str):
-        """The words matched with the first, last or next suffix, if it is a
-        place before this one and the whole match is long enough."""
-        long_enough = F.col(f"{side}_right") + F.col(f"{side}_left") >= least
-        return F.when(long_enough & (F.col(f"{side}_place") < F.col("place")), F.col(f"{side}_{amount}"))
-
-    left, right = (F.greatest(*[earlier(side, amount) for side in ("first", "last", "next")]) for amount in ("left", "right"))
-    copies = (compared.select("doc_id", F.col("first_place.doc_id").alias("first_id"), (F.col("at") - left).alias("start"),
-                              (F.col("at") + right).alias("end")).where("start IS NOT NULL"))
-
-    along = Window.partitionBy("doc_id", "first_id").orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    return (copies.withColumn("new", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("long"))
+               .agg(F.collect_list("head").alias("heads")))  # no more than the text has words
+    places = (texts.join(by_text, "doc_id").select("doc_id", "text", "heads")
+              .mapInArrow(windows, f"doc_id {id_type}, at long, window long").repartition("window"))
+
+    first = (places.groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("window", "first"))
+    copies = (places.join(first, "window").where(F.struct("doc_id", "at") != F.col("first"))
+              .select("doc_id", F.col("first.doc_id").alias("first_id"), "at"))
+
+    along = Window.partitionBy("doc_id", "first_id").orderBy("at")
+    return (copies.withColumn("new", (F.col("at") > F.coalesce(F.lag("at").over(along), F.lit(-least - 1)) + least).cast("long"))
             .withColumn("passage", F.sum("new").over(along)).groupBy("doc_id", "first_id", "passage")
-            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"))
+            .agg(F.min("at").alias("start_word"), (F.max("at") + least).alias("end_word"))
             .select("doc_id", "start_word", "end_word", "first_id"))
 
 

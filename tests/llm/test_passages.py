@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.llm import decontamination, jaccard_join, line_dedup, repeated_passages
 from cadenza.llm.words import hash_words, shingle_sets
@@ -83,12 +84,17 @@ def test_repeated_passages_equal_brute_force(spark):
     for r in repeated_passages.repeated_passages(table(spark, texts)).collect():
         assert r.end_word - r.start_word >= 50
         got.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
-    assert got.keys() == want.keys()
-    found, extra = sum(len(want[i] & got[i]) for i in want), sum(len(got[i] - want[i]) for i in want)
-    assert found >= 0.98 * sum(map(len, want.values())) and extra == 0
+    assert got == want
     assert repeated_passages.repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_passage_in_very_many_texts_keeps_one_copy(spark):
+    notice, n = " ".join(words(50, random.Random(6))), 20_100
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(notice).alias("text"))
+    rows = repeated_passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.first_id) for r in rows} == {(i, 0, 50, 0) for i in range(1, n)}
+
+
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(8)
     items = [" ".join(words(n, rng)) for n in (12, 30, 59, 200, 3)] + [None]
