@@ -95,6 +95,18 @@ def test_passage_in_very_many_texts_keeps_one_copy(spark):
     assert {(r.doc_id, r.start_word, r.end_word, r.first_id) for r in rows} == {(i, 0, 50, 0) for i in range(1, n)}
 
 
+def test_short_passage_that_ends_in_a_frequent_notice(spark):
+    rng = random.Random(7)
+    notices = [words(30, rng) for _ in range(5)]
+    texts = [words(20, rng) + notices[i // 60] + [f"text{i}"] + words(30, rng) for i in range(300)]
+    want = set()
+    for i in range(0, 300, 30):  # twenty words before the notice are shared with one other text
+        texts[i + 17][:20] = texts[i][:20]
+        want.add((i + 17, 0, 50, i))
+    rows = repeated_passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.first_id) for r in rows} == want
+
+
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(8)
     items = [" ".join(words(n, rng)) for n in (12, 30, 59, 200, 3)] + [None]
