@@ -134,3 +134,12 @@ def test_fuzzy_lines(spark):
         a, b = texts[i].split("\n")[n].lower(), texts[j].split("\n")[m].lower()
         assert difflib.SequenceMatcher(None, a, b).ratio() >= 0.9
     assert line_dedup.fuzzy_lines(table(spark, texts).limit(0)).count() == 0
+
+
+def test_lines_with_a_changed_word_are_linked(spark):
+    rng = random.Random(9)
+    lines = [words(n, rng) for n in range(12, 52)]
+    changed = [[*line[:5], "new", *line[6:]] for line in lines]
+    docs = table(spark, [" ".join(line) for line in lines + changed])
+    got = {(r.doc_id, r.first_id) for r in line_dedup.fuzzy_lines(docs).collect()}
+    assert got == {(i + 40, i) for i in range(40)}
