@@ -143,3 +143,11 @@ def test_lines_with_a_changed_word_are_linked(spark):
     docs = table(spark, [" ".join(line) for line in lines + changed])
     got = {(r.doc_id, r.first_id) for r in line_dedup.fuzzy_lines(docs).collect()}
     assert got == {(i + 40, i) for i in range(40)}
+
+
+def test_short_lines_repeat_too(spark, tmp_path):
+    docs = table(spark, ["Home\nAll rights reserved", "home\n首页", "首页\n\n \nAll rights reserved"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.line, r.first_id, r.first_line) for r in line_dedup.find_fuzzy_lines(spark, str(tmp_path)).collect()}
+    assert got == {(1, 0, 0, 0), (2, 0, 1, 1), (2, 3, 0, 1)}
+    assert line_dedup.fuzzy_lines(docs, least_words=4).count() == 0
