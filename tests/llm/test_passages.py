@@ -151,3 +151,9 @@ def test_short_lines_repeat_too(spark, tmp_path):
     got = {(r.doc_id, r.line, r.first_id, r.first_line) for r in line_dedup.find_fuzzy_lines(spark, str(tmp_path)).collect()}
     assert got == {(1, 0, 0, 0), (2, 0, 1, 1), (2, 3, 0, 1)}
     assert line_dedup.fuzzy_lines(docs, least_words=4).count() == 0
+
+
+def test_rows_of_other_numbers_are_no_repeats(spark):
+    docs = table(spark, ["1 2 3 4 5\n874 99 12 3 11", "20 31 42 53 64\n1 2 3 4 5"])
+    got = {(r.doc_id, r.line, r.first_id, r.first_line) for r in line_dedup.fuzzy_lines(docs).collect()}
+    assert got == {(1, 1, 0, 0)}
