@@ -106,15 +106,18 @@ def sharded_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id"
     """The rows of ``docs`` with ``shard`` and ``slot``, laid out in that order:
     written as Parquet, each file covers a short run of the curve.
 
-    Rows that repeat an id get the first place drawn for that id.  A column of
+    Rows that repeat an id each keep the place drawn for them.  A column of
     ``docs`` named ``shard`` or ``slot`` is replaced.
     """
     kept = docs.drop("shard", "slot")
-    places = (assign_shards(docs, n_shards, id_col, **options).groupBy("doc_id")
-              .agg(F.min(F.struct("shard", "slot")).alias("place")))
-    placed = (kept.join(places, kept[id_col] == places["doc_id"])
-              .select(*[kept[c] for c in kept.columns], places["place"]["shard"].alias("shard"),
-                      places["place"]["slot"].alias("slot")))
+    text, dims = whole_text(options.get("text_col", "text")), options.get("dims", ("lang", "source"))
+    ties = [c for c, kind in kept.dtypes if "map<" not in kind and "variant" not in kind]  # these have an order
+    rows = Window.partitionBy(id_col).orderBy(F.octet_length(text), F.crc32(text), *dims, *ties)
+    same = Window.partitionBy("doc_id").orderBy("size", "text_crc32", *[f"dim_{i}" for i in range(len(dims))], "shard", "slot")
+    numbered = kept.withColumn("copy number", F.row_number().over(rows))
+    places = assign_shards(docs, n_shards, id_col, **options).withColumn("copy number", F.row_number().over(same))
+    placed = (numbered.join(places, (numbered[id_col] == places["doc_id"]) & (numbered["copy number"] == places["copy number"]))
+              .select(*[numbered[c] for c in kept.columns], places["shard"], places["slot"]))
     return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 

@@ -129,6 +129,14 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_their_own_slots(spark):
+    docs = table(spark, [prose(20, i) for i in range(40)])
+    repeated = docs.union(docs.where("doc_id % 2 = 0")).union(docs.where("doc_id % 4 = 0"))
+    drawn = sorted((r.doc_id, r.shard, r.slot) for r in sharding.assign_shards(repeated).collect())
+    assert sorted((r.doc_id, r.shard, r.slot) for r in sharding.sharded_documents(repeated).collect()) == drawn
+    assert len({place[1:] for place in drawn}) == 70
+
+
 def test_quality_on_held_out_texts(spark):
     """Good texts are prose; bad ones are made-up shouting with symbols."""
     texts = [prose(60, i) if i % 4 else "!!! ".join(prose(40, i).upper().split()) for i in range(1200)]
