@@ -39,6 +39,14 @@ def backfill_tags(entities: DataFrame, catalog: DataFrame, key: str = "ranking")
                     "popularity", "followers", empty.alias("backfilled")))
 
 
+def with_catalog_tags(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``resolved`` with the catalog's tags where it has none."""
+    cat = catalog.select("artist_id", F.col("tags").alias("_cat"))
+    empty = F.col("tags").isNull() | (F.size("tags") == 0)
+    return (resolved.join(cat, "artist_id", "left")
+            .withColumn("tags", F.when(empty, F.coalesce("_cat", _empty())).otherwise(F.col("tags"))).drop("_cat"))
+
+
 def refresh_record_cache(cache: DataFrame, catalog: DataFrame) -> DataFrame:
     """Take newer catalog values for cached ids; keep the cached tags when the
     catalog has none.  Keys are never added or removed; rank becomes NULL."""

@@ -243,6 +243,34 @@ def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int =
     return models
 
 
+def fit_in_memory(x: np.ndarray, w: np.ndarray, k: int, restarts: int = 10, seed: int = 42,
+                  max_iter: int = 2000, tol: float = 1e-12) -> np.ndarray:
+    """The cluster of each distinct point ``x`` of weight ``w``, for data that one
+    task holds: the best of ``restarts`` fits, each as in :func:`fit_many`."""
+    k, xx, rows = min(k, len(x)), (x * x).sum(axis=1), np.arange(len(x))
+    least, chosen = np.inf, np.zeros(len(x), np.int64)
+    for restart in range(restarts if k > 1 else 1):
+        centers = seed_centers(x, w, k, seed, restart)
+        for _ in range(max_iter):
+            d2 = _sq_dist(x, xx, centers)
+            labels = d2.argmin(axis=1)
+            members = np.zeros((k, len(x)))
+            members[labels, rows] = w
+            n = members.sum(axis=1)
+            new = np.where(n[:, None] > 0, members @ x / np.maximum(n, 1)[:, None], centers)
+            if (n == 0).any():
+                new[np.argmin(n)] = x[d2[rows, labels].argmax()]
+            moved, centers = ((new - centers) ** 2).sum(axis=1).max(), new
+            if moved <= tol and (n > 0).all():
+                break
+        else:
+            raise RuntimeError(f"k-means with k = {k} still moves after {max_iter} steps")
+        cost = (w * d2[rows, labels]).sum()
+        if cost < least:
+            least, chosen = cost, labels
+    return chosen
+
+
 def best_models(models: list[Model]) -> dict[int, Model]:
     """The restart with the lowest inertia for each k."""
     best = {}

@@ -99,9 +99,48 @@ def split_tag_text(text: Column, separators: tuple = ("\n", ",", ";")) -> Column
     pieces = F.array(text)
     for sep in reversed(separators):
         pieces = F.when(F.instr(text, sep) > 0, F.split(text, re.escape(sep))).otherwise(pieces)
-    kept = F.transform(pieces, lambda p: F.regexp_replace(F.lower(strip_text(p)), r"[^\p{L} &-]", ""))
-    tidy = F.transform(F.filter(kept, lambda p: p != ""), strip_text)
-    return F.when(text.isNull(), _empty()).otherwise(tidy)
+    kept = F.transform(pieces, lambda p: F.trim(F.regexp_replace(F.lower(p), r"[^\p{L} &-]", "")))
+    return F.when(text.isNull(), _empty()).otherwise(F.filter(kept, lambda p: p != ""))
+
+
+def phrase_pattern(terms: list[str]) -> str:
+    """A pattern that matches the longest of ``terms`` that starts at a place.
+
+    Terms that begin alike share a branch, so a place is left after as many steps as
+    it agrees with any term, however many there are."""
+    tree: dict = {}
+    for term in terms:
+        node = tree
+        for char in term:
+            node = node.setdefault(char, {})
+        node[""] = {}
+
+    def branch(node: dict) -> str:
+        ways = "|".join(_quote(char) + branch(below) for char, below in node.items() if char)
+        return f"(?:{ways})" + "?" * ("" in node) if ways else ""
+
+    return branch(tree) or "(?!)"
+
+
+def phrase_terms(taxonomy: DataFrame, max_size: int = MAX_TERMS) -> dict[str, tuple[str, str]]:
+    """Lower-case taxonomy tags with ``(tag, category)``; of tags that differ only in
+    case, the first one."""
+    rows = (taxonomy.where("tag != ''").groupBy(F.lower("tag").alias("term"))
+            .agg(F.min(F.struct("tag", "category")).alias("t")).select("term", "t.*").limit(max_size + 1).collect())
+    if len(rows) > max_size:
+        raise ValueError(f"taxonomy exceeds {max_size} entries")
+    return {r.term: (r.tag, r.category) for r in rows}
+
+
+def phrases(text: Column, terms: dict[str, tuple[str, str]]) -> tuple[Column, Column]:
+    """The taxonomy tags that ``text`` spells out, read from left to right, the
+    longest one at each place; and their distinct categories, sorted.
+
+    Multi-word tags stay whole, and words may run together."""
+    found = F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(phrase_pattern(list(terms))), 0), _empty())
+    tag, category = (_map_literal({term: pair[i] for term, pair in terms.items()}) for i in (0, 1))
+    return (F.transform(found, lambda t: F.try_element_at(tag, t)),
+            F.array_sort(F.array_distinct(F.transform(found, lambda t: F.try_element_at(category, t)))))
 
 
 def lexicon_pattern(terms: list[str]) -> str:

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog as cat
+from cadenza.operators.history import state_periods, with_changes
 from cadenza.plans.segmentation import READ_PROFILES_SQL
-from cadenza.session import run_dir
+from cadenza.session import cut_lineage, run_dir
 from cadenza.sources import catalog_log as log
 from cadenza.sources import cache_json
 from cadenza.sources.profiles import read_entity_profiles
-from cadenza.sources.snapshots import publish, read_published
+from cadenza.sources.snapshots import publish
 from cadenza.sources.tables import read_table, write_table
 
 
@@ -148,7 +149,7 @@ def ingest_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = write_table(log.current_records(valid), f"{out}/catalog")
     parsed.unpersist()
     publish(spark, "catalog", path)
-    return read_published(spark, "catalog")
+    return spark.read.parquet(path)  # the newest version may be another run's
 
 
 def quarantine_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,6 +162,22 @@ def flatten_catalog_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.flatten_catalog_records(records(spark, tables_dir))
 
 
+def artist_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each artist's catalog tags changed: one row per period with the same set of
+    tags, over the fetch log and the log of repeated checks.
+
+    Order and repeats within a list of tags do not count as a change.
+    """
+    from pyspark.sql import functions as F
+    logs = [log.flatten_catalog_records(read_table(spark, tables_dir, name)).withColumn("log", F.lit(i))
+            for i, name in enumerate(("artist_records", "artist_rechecks"))]
+    fetches = logs[0].unionByName(logs[1]).withColumn("tags", F.array_sort(F.array_distinct("tags")))
+    periods = cut_lineage(state_periods(fetches, "artist_id", "tags", "fetched_at", ["log", "fetch_id"]))
+    return with_changes(periods, "artist_id", "tags").select(
+        "artist_id", "period", "tags", F.col("first_at").alias("first_fetched_at"), F.col("last_at").alias("last_fetched_at"),
+        F.col("n").alias("n_fetches"), "added", "removed")
+
+
 def approx_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.approx_tag_counts(log.flatten_catalog_records(records(spark, tables_dir)))
 

@@ -148,6 +148,15 @@ def map_segmented_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.map_segmented_tags(looked, _terms(spark, tables_dir, "split"), _taxonomy(spark, tables_dir))
 
 
+def phrase_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxonomy tags that each catalog artist's 'Genres' cell spells out, with
+    genres of several words kept whole, and their categories."""
+    terms = T.phrase_terms(read_table(spark, tables_dir, "genre_taxonomy"))
+    text = P.infobox_text(lookup_pages(spark, tables_dir), ["artist_id", "name"])
+    found, categories = T.phrases(F.col("text"), terms)
+    return text.select("artist_id", "name", found.alias("phrases"), categories.alias("categories"))
+
+
 def merge_tag_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity tags united with tags split from the 'Genres' cell of its page."""
     entities = _entities(spark, tables_dir)
@@ -190,12 +199,8 @@ def enrich_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "artist_id", F.col("text").alias("page_text"),
         T.map_tags_strict(T.segment_tags(F.col("text"), _terms(spark, tables_dir, "split")),
                           _taxonomy(spark, tables_dir)).alias("categories"))
-    cat_tags = catalog.select("artist_id", F.col("tags").alias("_cat"))
-    empty = F.col("tags").isNull() | (F.size("tags") == 0)
-    enriched = (resolved.join(cat_tags, "artist_id", "left").join(per_artist, "artist_id", "left")
-                .select("entry_id", "ranking", "query_name", "artist_id", "name",
-                        F.when(empty, F.coalesce("_cat", F.array().cast("array<string>")))
-                         .otherwise(F.col("tags")).alias("tags"),
+    enriched = (cat.with_catalog_tags(resolved, catalog).join(per_artist, "artist_id", "left")
+                .select("entry_id", "ranking", "query_name", "artist_id", "name", "tags",
                         "popularity", "followers", "page_text",
                         F.coalesce("categories", F.array().cast("array<string>")).alias("categories")))
     out = run_dir(spark, "enrich_entities")

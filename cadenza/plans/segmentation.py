@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from cadenza.operators import features as feat
 from cadenza.operators import kmeans as km
 from cadenza.operators import profiles as prof
+from cadenza.operators.geometry import principal_plane, silhouettes
 from cadenza.session import cut_lineage, run_dir
+from cadenza.sources.feature_file import read_feature_csv, write_feature_csv
 from cadenza.sources.profiles import read_entity_csv, read_entity_profiles, write_entity_csv
+from cadenza.sources.snapshots import publish
 from cadenza.sources.tables import read_table, write_table
 
 K = 10
@@ -76,7 +79,10 @@ class Segmentation:
     """The segmentation of one entity table, computed step by step on demand."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, k: int = K,
-                 restarts: int = RESTARTS, seed: int = SEED):
+                 restarts: int = RESTARTS, seed: int = SEED, entities: DataFrame | None = None):
+        """``entities`` are segmented instead of the stored ones if given."""
+        if entities is not None:
+            self.entities = entities
         self.spark, self.tables_dir = spark, tables_dir
         self.k, self.restarts, self.seed = k, restarts, seed
 
@@ -204,7 +210,7 @@ def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of squared distances of the assigned entities to their centres."""
     seg = Segmentation(spark, tables_dir)
-    return seg.labels.agg(F.lit(seg.k).alias("k"),
+    return seg.labels.agg(F.lit(seg.model.k if seg.model else 0).alias("k"),
                           F.sum(F.col("distance") * F.col("distance")).alias("inertia"))
 
 
@@ -261,8 +267,36 @@ def segment_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_entity_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the decoded entities as CSV (new folder) and read it back as text."""
-    seg = Segmentation(spark, tables_dir)
-    path = write_entity_csv(seg.entities, f"{run_dir(spark, 'export_entity_csv')}/entities_csv",
-                            mode="overwrite")
+    """Replace the published entity CSV and read it back as text.
+
+    Readers find the folder under the name ``entity_csv``; the one it replaces stays
+    whole for those who are still reading it."""
+    path = write_entity_csv(Segmentation(spark, tables_dir).entities, f"{run_dir(spark, 'export_entity_csv')}/entities_csv")
+    publish(spark, "entity_csv", path)
     return read_entity_csv(spark, path)
+
+
+def export_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the published feature CSV (``feature_csv``), a line per entity with one
+    named column per tag, and read it back by position."""
+    seg = Segmentation(spark, tables_dir)
+    table = seg.zscores.join(seg.entities.select("ranking", "tags"), "ranking").withColumnRenamed("ranking", "entity")
+    path = write_feature_csv(table, seg.vocabulary, f"{run_dir(spark, 'export_feature_table')}/features_csv")
+    publish(spark, "feature_csv", path)
+    return read_feature_csv(spark, path, 4 + len(seg.vocabulary))
+
+
+def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the members of each cluster fit it rather than the next one, from 1
+    (well) to -1; the labels judged are written beside it."""
+    seg = Segmentation(spark, tables_dir)
+    write_table(seg.labels.select("ranking", "cluster"), f"{run_dir(spark, 'cluster_silhouette')}/labels")
+    return (silhouettes(seg.features, seg.labels).groupBy("cluster")
+            .agg(F.count("*").alias("n_members"), F.avg("silhouette").alias("mean_silhouette")))
+
+
+def project_entities_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clustered entity's place on the plane of the two principal components."""
+    seg = Segmentation(spark, tables_dir)
+    return (principal_plane(seg.features).join(seg.features.select("ranking", "id"), "ranking")
+            .join(seg.labels.select("ranking", "cluster"), "ranking").select("ranking", "id", "pc1", "pc2", "cluster"))

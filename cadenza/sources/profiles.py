@@ -11,7 +11,7 @@ CSV_COLUMNS = ["id", "name", "genres", "popularity", "followers", "ranking"]
 
 # In the file, "" is an empty text and nothing at all is a null.  Spark's reader
 # makes both null unless the former is given another name while reading.
-_EMPTY = "\u0000"
+EMPTY = "\u0000"
 
 
 def read_entity_profiles(profiles: DataFrame) -> DataFrame:
@@ -46,5 +46,5 @@ def read_entity_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_entity_csv` back as text fields."""
     schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
     rows = (spark.read.schema(schema).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).option("emptyValue", _EMPTY).csv(path))
-    return rows.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in CSV_COLUMNS])
+            .option("escape", '"').option("multiLine", True).option("emptyValue", EMPTY).csv(path))
+    return rows.select(*[F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in CSV_COLUMNS])

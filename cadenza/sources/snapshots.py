@@ -22,7 +22,12 @@ def publish(spark: SparkSession, name: str, path: str) -> None:
     version.coalesce(1).write.mode("append").parquet(_versions(spark, name))
 
 
+def published_path(spark: SparkSession, name: str) -> str:
+    """The folder that holds the current version of ``name``."""
+    newest = spark.read.parquet(_versions(spark, name)).orderBy(F.desc("published_at"), F.desc("path")).first()
+    return newest["path"]
+
+
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The current version of table ``name``."""
-    newest = spark.read.parquet(_versions(spark, name)).orderBy(F.desc("published_at"), F.desc("path")).first()
-    return spark.read.parquet(newest["path"])
+    return spark.read.parquet(published_path(spark, name))

@@ -228,3 +228,69 @@ def test_jvm_reduce_path_equals_driver_reduce(spark, monkeypatch):
     for k in (2, 3, 4):
         assert np.allclose(direct[k].centers, reduced[k].centers)
         assert abs(direct[k].inertia - reduced[k].inertia) < 1e-6 * max(1.0, direct[k].inertia)
+
+
+def test_plane_equals_numpy(seg):
+    rows = jobs.project_entities_2d(seg.spark, seg.tables_dir).toPandas().sort_values("ranking")
+    features = seg.features.toPandas().sort_values("ranking")
+    assert rows.ranking.tolist() == features.ranking.tolist()
+    x = np.stack(features.features)
+    x = x - x.mean(0)
+    _, directions = np.linalg.eigh(x.T @ x)
+    for name, direction in (("pc1", directions[:, -1]), ("pc2", directions[:, -2])):
+        want, got = x @ direction, rows[name].to_numpy()
+        assert np.abs(got * np.sign(got @ want) - want).max() < 1e-6 * want.std()
+
+
+def test_plane_without_variance(spark):
+    from cadenza.operators.geometry import principal_plane
+    line = spark.createDataFrame([(i, [float(i), 2.0 * i, 1.0]) for i in range(5)], "ranking int, features array<double>")
+    rows = principal_plane(line).orderBy("ranking").collect()
+    assert {r.pc2 for r in rows} == {0.0} and abs(rows[0].pc1 - rows[4].pc1) == pytest.approx(4 * 5 ** 0.5)
+    for few in (line.where("ranking = 1"), line.limit(0), line.where("ranking = 1").union(line.where("ranking = 1"))):
+        assert all(r.pc1 == r.pc2 == 0.0 for r in principal_plane(few).collect())
+
+
+def test_silhouettes_equal_all_pairs(spark):
+    from cadenza.operators.geometry import silhouettes
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(c, 1, size=(n, 4)) for c, n in ((0, 30), (2, 20), (9, 1))] + [np.full((4, 4), 50.0)])
+    label = np.repeat([4, 7, 5, 6], [30, 20, 1, 4])
+    features = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(x)], "ranking int, features array<double>")
+    labels = spark.createDataFrame([(i, int(c)) for i, c in enumerate(label)], "ranking int, cluster int")
+    distance = ((x[:, None] - x[None]) ** 2).sum(-1)
+    for r in silhouettes(features, labels).collect():
+        i, own = r.ranking, label == label[r.ranking]
+        a = distance[i, own].sum() / max(own.sum() - 1, 1)
+        b = min(distance[i, label == c].mean() for c in set(label) - {label[i]})
+        assert r.cluster == label[i] and r.silhouette == pytest.approx((b - a) / max(a, b) if own.sum() > 1 else 0)
+    single = silhouettes(features, labels.withColumn("cluster", F.lit(0))).collect()
+    assert len(single) == len(x) and {r.silhouette for r in single} == {None}
+
+
+def test_feature_file_keeps_every_tag_in_a_column_of_its_own(spark, odd):
+    rows = jobs.export_feature_table(spark, odd).collect()
+    want = {r.ranking: (r.z_ranking, r.z_popularity, r.z_followers) for r in jobs.standardize(spark, odd).collect()}
+    tags = {r.ranking: sorted(set(as_list(r.tags))) for r in jobs.read_profiles(spark, odd).collect()}
+    assert {r.entity: tuple(r)[1:4] for r in rows} == want and {r.entity: r.tags for r in rows} == tags
+    assert {r.n_columns for r in rows} == {4 + len(set().union(*tags.values()))}
+
+
+def test_feature_file_with_tags_that_equal_headers(spark):
+    from cadenza.session import run_dir
+    from cadenza.sources.feature_file import read_feature_csv, write_feature_csv
+    tags = ["", " pop", "1", "Pop", "a,b", "entity", 'it\'s "x"', "pop", "ranking"]
+    rows = [(1, 0.5, None, -1e-7, tags), (2, 0.0, 1.0, 2.0, ["pop"]), (3, None, None, None, None), (4, 0.0, 0.0, 0.0, [])]
+    table = spark.createDataFrame(rows, "entity long, z_ranking double, z_popularity double, z_followers double, tags array<string>")
+    path = write_feature_csv(table, tags, f"{run_dir(spark, 'test')}/features")
+    back = read_feature_csv(spark, path, 4 + len(tags)).orderBy("entity").collect()
+    assert [tuple(r)[:5] for r in back] == [(*r[:4], r[4] or []) for r in rows]
+
+
+def test_published_csv_is_replaced(spark, odd):
+    from cadenza.sources.profiles import read_entity_csv
+    from cadenza.sources.snapshots import published_path
+    jobs.export_entity_csv(spark, tables("sf0.01"))
+    second = jobs.export_entity_csv(spark, odd)
+    published = read_entity_csv(spark, published_path(spark, "entity_csv"))
+    assert sorted(published.collect(), key=repr) == sorted(second.collect(), key=repr)

@@ -81,24 +81,43 @@ def test_stray_end_tags_leave_the_cell_open():
         assert H.element_texts(page) == ["pop, moss rock", "after"]
 
 
-def py_split(text):
-    if not isinstance(text, str):
-        return []
-    sep = next((s for s in ("\n", ",", ";") if s in text), None)
-    pieces = text.split(sep) if sep else [text]
-    out = []
-    for p in pieces:
-        p = re.sub(r"[^\w &-]|[\d_]", "", p.strip().lower())
-        if p:
-            out.append(p.strip())
-    return out
-
-
-def test_split_tag_text_matches_python(frame):
-    texts = ["Pop, rock\nSoul[1]", "Pop [1]; R&B", "Café-pop;Hip hop", "single", None, "a,,b"]
-    got = [r.s for r in frame(texts).orderBy("i").select(T.split_tag_text(F.col("t")).alias("s")).collect()]
-    assert got == [py_split(t) for t in texts]
-    assert got[0] == ["pop, rock".replace(",", ""), "soul"]
+def test_genre_text_is_split_at_the_first_kind_of_separator(frame):
+    want = {"Pop, [1] [2], Moss Pop [3]": ["pop", "moss pop"],
+            "Pop, rock\nSoul[1]": ["pop rock", "soul"],
+            "Pop [1]; R&B": ["pop", "r&b"],
+            "Café-pop; 90s;;Hip  hop;": ["café-pop", "s", "hip  hop"],
+            "single": ["single"], "": [], ",": [], " , 7 ": [], None: []}
+    got = frame(list(want)).orderBy("i").select(T.split_tag_text(F.col("t")).alias("s")).collect()
+    assert [r.s for r in got] == list(want.values())
+
+
+def test_phrases_take_the_longest_tag_at_each_place(spark, frame):
+    taxonomy = [("Moss Pop", "Pop"), ("moss pop", "Moss"), ("pop", "Pop"), ("velvet soul", "Soul"), ("soul", "Soul"),
+                ("pop drift", "Drift"), ("po", "Po"), ("", "Nothing"), ("r&b (new)", "R&B")]
+    terms = T.phrase_terms(spark.createDataFrame(taxonomy, "tag string, category string"))
+    assert "" not in terms and terms["moss pop"] == ("Moss Pop", "Pop")
+    texts = ["Moss popVelvet soul", "pop drifpop drift", "R&B (new)soulpoX", "mosspop", "", None, "ppoop"]
+    found, categories = T.phrases(F.col("t"), terms)
+    for row in frame(texts).select("t", found.alias("found"), categories.alias("categories")).collect():
+        text, at, want = (row.t or "").lower(), 0, []
+        while at < len(text):
+            longest = max((t for t in terms if text.startswith(t, at)), key=len, default=None)
+            want += [longest] if longest else []
+            at += len(longest or "x")
+        assert row.found == [terms[t][0] for t in want]
+        assert row.categories == sorted({terms[t][1] for t in want})
+    nothing, _ = T.phrases(F.col("t"), {})
+    assert frame(["pop"]).select(nothing.alias("p")).first().p == []
+
+
+def test_phrase_categories_lists_every_catalog_artist(spark, odd):
+    rows = jobs.phrase_categories(spark, odd)
+    looked_up = {r.artist_id: H.infobox_text(r.html) if r.html else None for r in jobs.lookup_pages(spark, odd).collect()}
+    tags = {r.tag.lower() for r in read_table(spark, odd, "genre_taxonomy").collect()}
+    got = {r.artist_id: r for r in rows.collect()}
+    assert got.keys() == looked_up.keys()
+    for artist, text in looked_up.items():
+        assert bool(got[artist].phrases) == any(t in (text or "").lower() for t in tags)
 
 
 def test_lexicon_matches_match_python(frame):
