@@ -3,8 +3,10 @@
 A notice that is found with at most ``k`` edits contains at least one of its
 ``k + 1`` parts unchanged.  So the parts of all notices are searched at once, which
 costs one pass over the text however many notices there are.  Only around a part
-that occurs is the whole notice compared, by the ``regex`` library, which counts
-the edits and says where the match begins and ends.
+that occurs is the whole notice looked for.  An edit changes at most three of its
+runs of three characters, so most places drop out because too few of these runs are
+there; at the others the ``regex`` library counts the edits and says where the match
+begins and ends.
 
 Texts and notices are compared as words: lower case, one space between two.
 """
@@ -67,6 +69,7 @@ class NoticeFinder:
         self.texts = [f" {n.words} " for n in notices]
         self.patterns = [regex.compile(f"(?e)(?:{regex.escape(t, literal_spaces=True)}){{e<={n.edits}}}")
                          for n, t in zip(notices, self.texts, strict=True)]
+        self.triples = [[t[j:j + 3] for j in range(len(t) - 2)] for t in self.texts]
         parts = defaultdict(list)
         for i, (notice, text) in enumerate(zip(notices, self.texts, strict=True)):
             cuts = [len(text) * j // (notice.edits + 1) for j in range(notice.edits + 2)]
@@ -98,7 +101,10 @@ class NoticeFinder:
             while following + length <= start + length // 2:  # that match lies before this place
                 free, following = max(free, following + length - 1), next(taken)
             begin, end = max(free, start - edits), min(start + length + edits, following + 1)
-            match = self.patterns[i].search(text, begin, end) if end > begin else None
+            nearby = text[begin:end]
+            if sum(t in nearby for t in self.triples[i]) < len(self.triples[i]) - 3 * edits:
+                continue
+            match = self.patterns[i].search(text, begin, end)
             if match:
                 yield match.start(), match.end(), sum(match.fuzzy_counts)
                 free = match.end() - 1  # two notices may share the space between them
