@@ -1,8 +1,7 @@
 """Entity features: tag vocabulary, multi-hot indicators, z-scores, vectors.
 
-Tags are atomic values (no splitting at any character).  The vocabulary is
-the only thing collected to the driver, behind a size check, so the dense
-vector layout is known when the plan is built.
+Tags are atomic values (no splitting at any character).  The vocabulary is a
+numbered table that is joined, so it may have any size.
 """
 
 from __future__ import annotations
@@ -10,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.positions import numbered
+
 MEASURES = ["ranking", "popularity", "followers"]
-MAX_VOCABULARY = 50_000
 
 
 def tag_vocabulary(entities: DataFrame, tags_col: str = "tags") -> DataFrame:
@@ -20,31 +20,18 @@ def tag_vocabulary(entities: DataFrame, tags_col: str = "tags") -> DataFrame:
             .groupBy("tag").agg(F.count("*").alias("n_entities")))
 
 
-def vocabulary_list(entities: DataFrame, tags_col: str = "tags",
-                    max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct tags in code-point order (Spark's binary string order).
-
-    The list is bounded by the tag universe, not by the number of entities;
-    exceeding ``max_size`` is an error rather than a silent driver blow-up.
-    """
+def vocabulary_table(entities: DataFrame, tags_col: str = "tags") -> DataFrame:
+    """``(tag_index, tag)``: the distinct tags numbered from 0 in code-point order."""
     distinct = entities.select(F.explode(tags_col).alias("tag")).distinct()
-    rows = distinct.orderBy("tag").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"tag vocabulary exceeds {max_size} entries")
-    return [r.tag for r in rows]
-
+    return numbered(distinct, "tag", "tag_index").select(F.col("tag_index").cast("int"), "tag")
 
-def vocabulary_frame(spark, vocabulary: list[str]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(vocabulary)), "tag_index int, tag string")
 
-
-def multi_hot(entities: DataFrame, vocabulary: list[str], key: str = "ranking",
+def multi_hot(entities: DataFrame, vocabulary: DataFrame, key: str = "ranking",
               tags_col: str = "tags") -> DataFrame:
     """Sparse indicators ``(key, tag_index, tag, value=1)``; repeats count once,
-    untagged entities have no rows.  The vocabulary side is small and broadcast."""
-    vocab = F.broadcast(vocabulary_frame(entities.sparkSession, vocabulary))
+    untagged entities have no rows."""
     exploded = entities.select(key, F.explode(F.array_distinct(tags_col)).alias("tag"))
-    return (exploded.join(vocab, "tag")
+    return (exploded.join(vocabulary, "tag")
             .select(key, "tag_index", "tag", F.lit(1).alias("value")))
 
 
@@ -80,30 +67,40 @@ def standardize(entities: DataFrame, cols: list[str] = MEASURES, key: str = "ran
     return entities.select(*out)
 
 
-def indicator_array(tags_col: str, vocabulary: list[str]):
-    """0/1 doubles for each vocabulary tag, in vocabulary order."""
-    vocab = F.array(*[F.lit(t) for t in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    tags = F.coalesce(F.col(tags_col), F.array().cast("array<string>"))
-    return F.transform(vocab, lambda t: F.array_contains(tags, t).cast("double"))
+def sparse_vectors(scaled: DataFrame, vocabulary: DataFrame, key: str = "ranking", cols: list[str] = MEASURES,
+                   tags_col: str = "tags", keep: tuple = ()) -> DataFrame:
+    """``key, *keep, at, value``: the places of each row's feature vector that are
+    not plainly 0, and what they hold.
+
+    First come the scaled measures ``z_<col>``, all of which the rows must have, then
+    an unscaled 0/1 indicator per tag.  A row takes the space of its own tags, so the
+    vocabulary may have any size.
+    """
+    tags = (multi_hot(scaled, vocabulary, key, tags_col).groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.col("tag_index") + len(cols))).alias("_tags")))
+    tag_places = F.coalesce("_tags", F.array().cast("array<int>"))
+    return scaled.join(tags, key, "left").select(
+        key, *keep, F.concat(F.array(*[F.lit(i) for i in range(len(cols))]), tag_places).alias("at"),
+        F.concat(F.array(*[F.col(f"z_{c}") for c in cols]), F.transform(tag_places, lambda _: F.lit(1.0))).alias("value"))
 
 
-def assemble_features(entities: DataFrame, vocabulary: list[str], key: str = "ranking",
+def assemble_features(entities: DataFrame, vocabulary: DataFrame, key: str = "ranking",
                       cols: list[str] = MEASURES, tags_col: str = "tags") -> tuple[DataFrame, DataFrame]:
-    """Dense ``features``: the z-scores, then unscaled tag indicators.
+    """Sparse feature vectors ``(key, id, at, value)`` of the entities.
 
     Returns ``(kept, rejected)``: entities with a NULL z-score cannot be
     placed in feature space and are reported instead of clustered.
     """
     z = standardize(entities, cols, key, keep=["id", tags_col])
     zcols = [f"z_{c}" for c in cols]
-    has_null = F.lit(False)
-    for c in zcols:
-        has_null = has_null | F.col(c).isNull()
-    features = F.concat(F.array(*[F.col(c) for c in zcols]), indicator_array(tags_col, vocabulary))
-    kept = z.where(~has_null).select(key, "id", features.alias("features"))
-    rejected = z.where(has_null).select(key, "id", *zcols)
-    return kept, rejected
+    kept = sparse_vectors(z.dropna(subset=zcols), vocabulary, key, cols, tags_col, keep=("id",))
+    return kept, z.where(F.greatest(*[F.col(c).isNull() for c in zcols])).select(key, "id", *zcols)
 
 
-def feature_names(vocabulary: list[str], cols: list[str] = MEASURES) -> list[str]:
-    return list(cols) + list(vocabulary)
+def dense_features(n_tags: int, n_measures: int = len(MEASURES)):
+    """The whole vector of a row of :func:`sparse_vectors` as one array."""
+    measures = F.slice("value", 1, n_measures)
+    if not n_tags:
+        return measures
+    places = F.sequence(F.lit(n_measures), F.lit(n_measures + n_tags - 1))
+    return F.concat(measures, F.transform(places, lambda i: F.array_contains("at", i).cast("double")))

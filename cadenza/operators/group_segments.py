@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import features as feat
 from cadenza.operators import kmeans as km
+from cadenza.session import cut_lineage
 
 #: Entries x tags up to which one task fits a group: 128 MB of numbers.
 LOCAL_CELLS = 1 << 24
@@ -60,9 +61,9 @@ def segment_groups(scaled: DataFrame, group: str, key: str, k: int = 10, restart
     fitted = [small.groupBy(group).applyInPandas(fit, f"{group} {types[group]}, {key} {types[key]}, cluster int")]
     for name in large:  # each has millions of cells, so there are few
         own = points.where(F.col(group) == name)
-        vector = F.concat(F.array(*z), feat.indicator_array("tags", feat.vocabulary_list(own)))
-        vectors = own.select(key, vector.alias("features"))
-        best = km.best_models(km.fit_many(vectors, [k], restarts, seed))
-        labels = km.assign_clusters(vectors, best[max(best)].centers.tolist(), key)
+        vocabulary = cut_lineage(feat.vocabulary_table(own))
+        vectors = cut_lineage(feat.sparse_vectors(own, vocabulary, key, cols))
+        best = km.best_models(km.fit_many(vectors, [k], restarts, seed, dim=len(cols) + vocabulary.count()))
+        labels = km.assign_clusters(vectors, best[max(best)].centers, key)
         fitted.append(labels.select(F.lit(name).cast(types[group]).alias(group), key, "cluster"))
     return reduce(DataFrame.unionByName, fitted)

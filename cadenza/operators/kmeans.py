@@ -10,9 +10,14 @@ centres (models x k x d numbers, independent of the row count) reach the
 driver, and they go back to the executors as a broadcast.
 
 Identical vectors are merged into one weighted point first, which changes
-no result and bounds the work for repetitive data.  Seeds are drawn on the
-driver from a bounded sample of the distinct vectors, those with the smallest
-hashes, so the result does not depend on partitioning.
+no result and bounds the work for repetitive data.  Vectors are sparse, and a task
+works on the features that its rows have.
+
+Seeds are chosen on the driver among candidates drawn from all points: in each
+round, far points are likelier to be drawn, so a small group far from all others
+gets its candidates too (Bahmani et al., "Scalable K-Means++", 2012).  Each fit is
+first settled on the weighted candidates, so few passes over all points remain.
+Draws depend on the points' hashes, not on how Spark deals them out.
 """
 
 from __future__ import annotations
@@ -26,27 +31,52 @@ from pyspark.sql import functions as F
 
 from cadenza.session import cut_lineage
 
-#: Distinct vectors that seeds are drawn from at most; Lloyd iterations use all.
-SEED_SAMPLE = 8192
+#: Seeds are chosen among so many candidates, drawn in so many rounds.
+SEED_ROUNDS, SEED_DRAWS = 4, 500
 #: Candidates of which each seeding step keeps the best.
 SEED_CANDIDATES = 5
+#: Seedings that a fit of two clusters chooses from; one of ten has a single one.
+SEED_TRIES = 5
 #: Rows whose distances to all centres are held at once.
 BLOCK_ROWS = 1000
+#: Numbers in the centres of all models that advance in one pass (128 MB).
+PASS_NUMBERS = 1 << 24
 
 
-def weighted_points(features: DataFrame, col: str = "features") -> DataFrame:
+def sparse_points(features: DataFrame, col: str = "features") -> DataFrame:
+    """``features`` with vectors as ``at, value`` (see ``features.sparse_vectors``);
+    dense arrays in ``col`` are converted."""
+    if "at" in features.columns:
+        return features
+    at = F.filter(F.sequence(F.lit(0), F.size(col) - 1), lambda i: F.get(col, i) != 0)
+    return features.withColumn("at", at).withColumn("value", F.filter(col, lambda v: v != 0))
+
+
+def weighted_points(features: DataFrame) -> DataFrame:
     """Distinct vectors with their multiplicity ``w`` and a hash id ``pid``."""
-    return (features.groupBy(F.col(col).alias("x")).agg(F.count("*").cast("double").alias("w"))
-            .withColumn("pid", F.xxhash64("x")))
+    return (features.groupBy("at", "value").agg(F.count("*").cast("double").alias("w"))
+            .withColumn("pid", F.xxhash64("at", "value")))
+
+
+def _flat(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, place and value of everything the vectors hold."""
+    return (np.repeat(np.arange(len(rows)), rows["at"].map(len)), np.concatenate([*rows["at"], np.empty(0, np.int32)]).astype(np.int64),
+            np.concatenate([*rows["value"], np.empty(0)]))
 
 
-def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-    return x, pdf["w"].to_numpy(np.float64), pdf["pid"].to_numpy(np.int64).view(np.uint64)
+def _matrix(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The places that occur in ``rows``, and the rows as a matrix of only these."""
+    row, at, value = _flat(rows)
+    places, column = np.unique(at, return_inverse=True)
+    x = np.zeros((len(rows), len(places)))
+    x[row, column] = value
+    return places, x
 
 
-def _sq_dist(x: np.ndarray, xx: np.ndarray, c: np.ndarray) -> np.ndarray:
-    d2 = xx[:, None] - 2.0 * (x @ c.T) + (c * c).sum(axis=1)[None, :]
+def _sq_dist(x: np.ndarray, xx: np.ndarray, c: np.ndarray, cc: np.ndarray | None = None) -> np.ndarray:
+    """Squared distances; ``cc`` has the centres' squared lengths if ``c`` has only
+    some of their places."""
+    d2 = xx[:, None] - 2.0 * (x @ c.T) + ((c * c).sum(axis=1) if cc is None else cc)[None, :]
     return np.maximum(d2, 0.0)
 
 
@@ -90,6 +120,53 @@ def seed_centers(x: np.ndarray, w: np.ndarray, k: int, seed: int, restart: int)
     return np.array(chosen)
 
 
+def seed_candidates(points: DataFrame, seed: int) -> pd.DataFrame:
+    """``at, value, w``: candidates for seeds, each with the weight of all points that
+    are nearer to it than to the others."""
+    sc = points.sparkSession.sparkContext
+    chosen = points.orderBy("pid", "at").limit(1).select("at", "value").toPandas()
+
+    def distances(rows: pd.DataFrame, candidates: tuple) -> np.ndarray:
+        row, at, value, lengths = candidates
+        places, x = _matrix(rows)
+        column = np.minimum(np.searchsorted(places, at), len(places) - 1)
+        held = places[column] == at
+        c = np.zeros((len(lengths), len(places)))
+        c[row[held], column[held]] = value[held]
+        return _sq_dist(x, (x * x).sum(axis=1), c, lengths)
+
+    def shared(rows: pd.DataFrame):
+        row, at, value = _flat(rows)
+        return sc.broadcast((row, at, value, np.bincount(row, value * value, len(rows))))
+
+    for step in range(SEED_ROUNDS):
+        state = shared(chosen)
+
+        def race(batches, state=state, step=step):
+            for rows in _blocks(batches):
+                cost = distances(rows, state.value).min(axis=1)
+                draw = rows["pid"].to_numpy(np.int64).view(np.uint64) ^ np.uint64(seed * 1_000_003 + step + 1)
+                draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+                draw = ((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53
+                cost = np.where(cost > 1e-12, cost * rows["w"].to_numpy(), np.nan)
+                yield rows[["at", "value", "pid"]].assign(turn=-np.log(draw) / cost)
+
+        drawn = (points.mapInPandas(race, "at array<int>, value array<double>, pid long, turn double")
+                 .where(~F.isnan("turn")).orderBy("turn", "pid").limit(SEED_DRAWS).select("at", "value").toPandas())
+        if not len(drawn):
+            break
+        chosen = pd.concat([chosen, drawn], ignore_index=True)
+    state = shared(chosen)
+
+    def weigh(batches):
+        for rows in _blocks(batches):
+            nearest = distances(rows, state.value).argmin(axis=1)
+            yield pd.DataFrame({"candidate": nearest, "w": rows["w"].to_numpy()})
+
+    weights = points.mapInPandas(weigh, "candidate int, w double").groupBy("candidate").agg(F.sum("w").alias("w")).toPandas()
+    return chosen.assign(w=weights.set_index("candidate")["w"]).fillna({"w": 0.0})
+
+
 # Per-partition partials are collected straight to the driver only while
 # partitions x (doubles per partition) stays under this many doubles (64 MB);
 # above it they are summed by a JVM aggregate first.
@@ -129,9 +206,9 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
         cc = (c_all * c_all).sum(axis=1)
         acc = {}
         for pdf in _blocks(batches):
-            x, w, _ = _matrix(pdf)
-            xx = (x * x).sum(axis=1)
-            d_all = np.maximum(xx[:, None] - 2.0 * (x @ c_all.T) + cc[None, :], 0.0)
+            places, x = _matrix(pdf)
+            w = pdf["w"].to_numpy(np.float64)
+            d_all = _sq_dist(x, (x * x).sum(axis=1), c_all[:, places], cc)
             rows = np.arange(len(w))
             for i, mid in enumerate(ids):
                 d2 = d_all[:, offs[i]:offs[i + 1]]
@@ -141,15 +218,16 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
                 onehot = np.zeros((len(lab), k))
                 onehot[rows, lab] = w
                 n = onehot.sum(axis=0)
-                s = onehot.T @ x
                 cost = np.bincount(lab, weights=w * best, minlength=k)
-                j = int(np.argmax(best))
-                if mid in acc:
-                    a = acc[mid]
-                    far = (best[j], x[j]) if best[j] > a[3] else (a[3], a[4])
-                    acc[mid] = (a[0] + n, a[1] + cost, a[2] + s, far[0], far[1])
-                else:
-                    acc[mid] = (n, cost, s, best[j], x[j])
+                if mid not in acc:
+                    acc[mid] = (np.zeros(k), np.zeros(k), np.zeros((k, dim)), -1.0, None)
+                a = acc[mid]
+                a[2][:, places] += onehot.T @ x
+                j, far = int(np.argmax(best)), a[3:]
+                if best[j] > a[3]:
+                    far = (best[j], np.zeros(dim))
+                    far[1][places] = x[j]
+                acc[mid] = (a[0] + n, a[1] + cost, a[2], *far)
         if direct:
             yield pd.DataFrame({
                 "model": list(acc),
@@ -193,30 +271,48 @@ def _lloyd_step(points: DataFrame, models: list[Model]):
             for r in reduced}
 
 
+def _passes(models: list[Model], dim: int):
+    """``models`` in lists whose centres fit in memory together."""
+    size = np.cumsum([m.k * dim for m in models]) // PASS_NUMBERS
+    for part in np.unique(size):
+        yield [m for m, own in zip(models, size, strict=True) if own == part]
+
+
 def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int = 42,
-             max_iter: int = 2000, tol: float = 1e-12, col: str = "features") -> list[Model]:
+             max_iter: int = 2000, tol: float = 1e-12, col: str = "features", dim: int | None = None) -> list[Model]:
     """Fit every (k, restart) model; each runs Lloyd's algorithm to a fixed
-    point (no centre moves by more than ``tol``, squared).
+    point (no centre moves by more than ``tol``, squared).  Vectors are dense arrays
+    in ``col``, or sparse ones of length ``dim``.
 
     With fewer than k distinct vectors, k is their number; without any vector
     there is no model.  Each model's ``inertia`` is the cost of its reported
     centres.  An empty cluster is moved to the point farthest from its centre.
     A fit that is still moving after ``max_iter`` steps raises an error.
     """
-    points = cut_lineage(weighted_points(features, col).repartition(
+    points = cut_lineage(weighted_points(sparse_points(features, col)).repartition(
         max(1, features.sparkSession.sparkContext.defaultParallelism))).persist()
     n_distinct = points.count()
+    if dim is None:
+        dim = features.agg(F.max(F.size(col))).first()[0] or 0
     ks = sorted({min(k, n_distinct) for k in ks if min(k, n_distinct) > 0})
     models = [Model(model=i, k=k, restart=r) for i, (k, r) in
               enumerate((k, r) for k in ks for r in range(restarts if k > 1 else 1))]
     if models:
-        x, w, _ = _matrix(points.orderBy("pid", "x").limit(max(SEED_SAMPLE, ks[-1])).toPandas())
-        seeds = [seed_centers(x, w, ks[-1], seed, r) for r in range(restarts)]
+        candidates = seed_candidates(points, seed)
+        places, x = _matrix(candidates)
+        w = candidates["w"].to_numpy()
+        seeds = [seed_centers(x, w, ks[-1], seed, r) for r in range(restarts * SEED_TRIES)]
         for m in models:
-            m.centers = seeds[m.restart][:m.k]
+            # Fits of few clusters end in poor places more often, and are cheap to repeat.
+            tries = [_settle(x, w, seeds[m.restart + restarts * i][:m.k], 50, 1e-4) for i in range(max(1, SEED_TRIES * 2 // m.k))
+                     if i < SEED_TRIES]
+            m.centers = np.zeros((m.k, dim))
+            m.centers[:, places] = min(tries, key=lambda t: t[2])[0]
     active = list(models)
     while active:
-        reduced = _lloyd_step(points, active)
+        reduced = {}
+        for models_of_pass in _passes(active, dim):
+            reduced |= _lloyd_step(points, models_of_pass)
         still = []
         for m in active:
             n, cost, sums, far = reduced[m.model]
@@ -243,29 +339,34 @@ def fit_many(features: DataFrame, ks: list[int], restarts: int = 10, seed: int =
     return models
 
 
+def _settle(x: np.ndarray, w: np.ndarray, centers: np.ndarray, max_iter: int, tol: float):
+    """Lloyd's algorithm on points that are at hand: ``centers, labels, cost`` and
+    whether the centres came to rest."""
+    k, xx, rows = len(centers), (x * x).sum(axis=1), np.arange(len(x))
+    for _ in range(max_iter):
+        d2 = _sq_dist(x, xx, centers)
+        labels = d2.argmin(axis=1)
+        members = np.zeros((k, len(x)))
+        members[labels, rows] = w
+        n = members.sum(axis=1)
+        new = np.where(n[:, None] > 0, members @ x / np.maximum(n, 1)[:, None], centers)
+        if (n == 0).any():
+            new[np.argmin(n)] = x[d2[rows, labels].argmax()]
+        moved, centers = ((new - centers) ** 2).sum(axis=1).max(), new
+        if moved <= tol and (n > 0).all():
+            break
+    return centers, labels, (w * d2[rows, labels]).sum(), moved <= tol and (n > 0).all()
+
+
 def fit_in_memory(x: np.ndarray, w: np.ndarray, k: int, restarts: int = 10, seed: int = 42,
                   max_iter: int = 2000, tol: float = 1e-12) -> np.ndarray:
     """The cluster of each distinct point ``x`` of weight ``w``, for data that one
     task holds: the best of ``restarts`` fits, each as in :func:`fit_many`."""
-    k, xx, rows = min(k, len(x)), (x * x).sum(axis=1), np.arange(len(x))
-    least, chosen = np.inf, np.zeros(len(x), np.int64)
+    k, least, chosen = min(k, len(x)), np.inf, np.zeros(len(x), np.int64)
     for restart in range(restarts if k > 1 else 1):
-        centers = seed_centers(x, w, k, seed, restart)
-        for _ in range(max_iter):
-            d2 = _sq_dist(x, xx, centers)
-            labels = d2.argmin(axis=1)
-            members = np.zeros((k, len(x)))
-            members[labels, rows] = w
-            n = members.sum(axis=1)
-            new = np.where(n[:, None] > 0, members @ x / np.maximum(n, 1)[:, None], centers)
-            if (n == 0).any():
-                new[np.argmin(n)] = x[d2[rows, labels].argmax()]
-            moved, centers = ((new - centers) ** 2).sum(axis=1).max(), new
-            if moved <= tol and (n > 0).all():
-                break
-        else:
+        _, labels, cost, settled = _settle(x, w, seed_centers(x, w, k, seed, restart), max_iter, tol)
+        if not settled:
             raise RuntimeError(f"k-means with k = {k} still moves after {max_iter} steps")
-        cost = (w * d2[rows, labels]).sum()
         if cost < least:
             least, chosen = cost, labels
     return chosen
@@ -287,32 +388,20 @@ def centers_frame(spark, model: Model | None) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, center array<double>")
 
 
-def nearest_center(features_col: str, centers: list[list[float]]):
-    """``struct(d2, cluster)`` of the nearest centre; ties go to the lowest index.
-    A native expression: the centres are literals in the plan."""
-    feats = F.col(features_col)
-    cands = []
-    for j, c in enumerate(centers):
-        lit = F.array(*[F.lit(float(v)) for v in c])
-        d2 = F.aggregate(F.zip_with(feats, lit, lambda a, b: (a - b) * (a - b)),
-                         F.lit(0.0), lambda acc, v: acc + v)
-        cands.append(F.struct(d2.alias("d2"), F.lit(j).alias("cluster")))
-    return F.array_min(F.array(*cands))
-
-
-def assign_clusters(features: DataFrame, centers: list[list[float]], key: str = "ranking",
+def assign_clusters(features: DataFrame, centers: np.ndarray, key: str = "ranking",
                     col: str = "features") -> DataFrame:
-    """``(key, cluster, distance)`` to the nearest centre."""
-    best = nearest_center(col, centers)
-    return features.select(key, best["cluster"].alias("cluster"),
-                           F.sqrt(best["d2"]).alias("distance"))
-
-
-def total_sum_of_squares(features: DataFrame, col: str = "features") -> float:
-    """Sum of squared distances to the overall mean (the k = 1 inertia), two-pass."""
-    dim = len(features.select(col).first()[0])
-    means = features.agg(*[F.avg(F.col(col)[i]).alias(f"m{i}") for i in range(dim)]).first()
-    mean = F.array(*[F.lit(float(means[i])) for i in range(dim)])
-    ss = F.aggregate(F.zip_with(F.col(col), mean, lambda a, b: (a - b) * (a - b)),
-                     F.lit(0.0), lambda acc, v: acc + v)
-    return float(features.agg(F.sum(ss)).first()[0] or 0.0)
+    """``(key, cluster, distance)`` to the nearest centre; ties go to the lowest index."""
+    state = features.sparkSession.sparkContext.broadcast(np.asarray(centers, float))
+
+    def nearest(batches):
+        for rows in _blocks(batches):
+            places, x = _matrix(rows)
+            elsewhere = state.value.copy()
+            elsewhere[:, places] = 0
+            d2 = np.stack([((x - c) ** 2).sum(axis=1) for c in state.value[:, places]], axis=1) + (elsewhere ** 2).sum(axis=1)
+            least = d2.min(axis=1)
+            cluster = (d2 <= least[:, None] * (1 + 1e-12)).argmax(axis=1)  # equal but for rounding
+            yield rows[[key]].assign(cluster=cluster, distance=np.sqrt(least))
+
+    return (sparse_points(features, col).select(key, "at", "value")
+            .mapInPandas(nearest, f"{key} {features.schema[key].dataType.simpleString()}, cluster int, distance double"))

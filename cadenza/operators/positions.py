@@ -15,6 +15,22 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import cut_lineage
+
+_ROW_BITS = 33  # monotonically_increasing_id: the partition's number, then 33 bits of the row's
+
+
+def numbered(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
+    """All rows numbered from 0 by ``order_col``, without a task that sees them all.
+
+    The sorted rows are kept, so that a lost executor cannot change their order."""
+    placed = cut_lineage(cut_lineage(df).orderBy(order_col).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.join(parts, "_part").withColumn(out_col, F.col("_before") + within).drop("_row", "_part", "_before")
+
 
 def ordered_positions(df: DataFrame, group_cols: list[str], order_col: str, tie_col: str,
                       out_col: str = "position", start: int = 0, n_ranges: int = 64) -> DataFrame:

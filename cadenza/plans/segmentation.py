@@ -91,8 +91,17 @@ class Segmentation:
         return read_entity_profiles(read_table(self.spark, self.tables_dir, "artist_profiles"))
 
     @cached_property
+    def vocabulary_table(self) -> DataFrame:
+        return cut_lineage(feat.vocabulary_table(self.entities))
+
+    @cached_property
+    def n_tags(self) -> int:
+        return self.vocabulary_table.count()
+
+    @property
     def vocabulary(self) -> list[str]:
-        return feat.vocabulary_list(self.entities)
+        """The tags in order, for what needs them in one place, such as a header."""
+        return [row["tag"] for row in self.vocabulary_table.orderBy("tag_index").collect()]
 
     @cached_property
     def zscores(self) -> DataFrame:
@@ -100,47 +109,48 @@ class Segmentation:
 
     @cached_property
     def assembled(self) -> tuple[DataFrame, DataFrame]:
-        kept, rejected = feat.assemble_features(self.entities, self.vocabulary)
+        kept, rejected = feat.assemble_features(self.entities, self.vocabulary_table)
         return cut_lineage(kept), rejected
 
     @property
-    def features(self) -> DataFrame:
+    def points(self) -> DataFrame:
+        """Sparse feature vectors, which all fitting works on."""
         return self.assembled[0]
 
+    @property
+    def features(self) -> DataFrame:
+        """The same vectors as arrays with a place for every tag."""
+        return self.points.select("ranking", "id", feat.dense_features(self.n_tags).alias("features"))
+
     @property
     def rejected(self) -> DataFrame:
         return self.assembled[1]
 
+    def fit(self, ks: list[int]) -> list[km.Model]:
+        return km.fit_many(self.points, ks, self.restarts, self.seed, dim=len(feat.MEASURES) + self.n_tags)
+
     @cached_property
     def model(self) -> km.Model | None:
         """The best fit with ``k`` clusters, or with as many as there are distinct
         vectors; None for an empty table."""
         if "_sweep" in self.__dict__ and self.k in self._sweep:
             return self._sweep[self.k]
-        best = km.best_models(km.fit_many(self.features, [self.k], self.restarts, self.seed))
+        best = km.best_models(self.fit([self.k]))
         return best[max(best)] if best else None
 
     @cached_property
     def labels(self) -> DataFrame:
         if self.model is None:
-            return self.features.limit(0).select("ranking", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-        centers = [list(map(float, c)) for c in self.model.centers]
-        return cut_lineage(km.assign_clusters(self.features, centers))
+            return self.points.limit(0).select("ranking", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return cut_lineage(km.assign_clusters(self.points, self.model.centers))
 
     def elbow(self, ks=ELBOW_KS) -> DataFrame:
         """Best-of-restarts inertia for each k (capped at the number of distinct
         vectors); k = 1 is the exact total sum of squares.  Every (k, restart)
         model is seeded by (k, restart) alone, so the k of the final fit, when
         swept, is that same fit and is reused."""
-        n_distinct = km.weighted_points(self.features).count()
-        ks = [k for k in ks if k <= n_distinct]
-        best = km.best_models(km.fit_many(self.features, [k for k in ks if k > 1],
-                                          self.restarts, self.seed))
-        self._sweep = best
-        rows = []
-        for k in ks:
-            inertia = km.total_sum_of_squares(self.features) if k == 1 else best[k].inertia
-            rows.append((k, float(inertia), round(float(inertia), 4)))
+        self._sweep = best = km.best_models(self.fit(list(ks)))
+        rows = [(k, best[k].inertia, round(best[k].inertia, 4)) for k in ks if k in best]
         return self.spark.createDataFrame(rows, "k int, inertia double, rounded double")
 
     @cached_property
@@ -171,7 +181,7 @@ def entity_tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg = Segmentation(spark, tables_dir)
-    return feat.multi_hot(seg.entities, seg.vocabulary)
+    return feat.multi_hot(seg.entities, seg.vocabulary_table)
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,16 +205,18 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-cluster means of every feature over the assigned members, long form."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
     seg = Segmentation(spark, tables_dir)
-    names = feat.feature_names(seg.vocabulary)
-    means = (seg.labels.select("ranking", "cluster").join(seg.features, "ranking")
-             .groupBy("cluster")
-             .agg(vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("m")))
-    name_arr = F.array(*[F.lit(n) for n in names])
-    return (means.select("cluster", F.posexplode("m").alias("i", "value"))
-            .select("cluster", F.element_at(name_arr, F.col("i") + 1).alias("feature"), "value"))
+    members = seg.labels.select("ranking", "cluster")
+    sizes = {row["cluster"]: row["count"] for row in members.groupBy("cluster").count().collect()}
+    sums = (members.join(seg.points, "ranking").select("cluster", F.explode(F.arrays_zip("at", "value")).alias("f"))
+            .groupBy("cluster", F.col("f.at").alias("at")).agg(F.sum("f.value").alias("sum")))
+    measures = spark.createDataFrame(list(enumerate(feat.MEASURES)), "at int, feature string")
+    names = measures.union(seg.vocabulary_table.select(F.col("tag_index") + len(feat.MEASURES), "tag"))
+    if not sizes:
+        return members.select("cluster", F.lit("").alias("feature"), F.lit(0.0).alias("value"))
+    every = F.explode(F.array(*[F.struct(F.lit(c).alias("cluster"), F.lit(n).alias("n")) for c, n in sizes.items()]))
+    return (names.select("at", "feature", every.alias("c")).select("at", "feature", "c.cluster", "c.n").join(sums, ["cluster", "at"], "left")
+            .select("cluster", "feature", (F.coalesce("sum", F.lit(0.0)) / F.col("n")).alias("value")))
 
 
 def inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +295,7 @@ def export_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = seg.zscores.join(seg.entities.select("ranking", "tags"), "ranking").withColumnRenamed("ranking", "entity")
     path = write_feature_csv(table, seg.vocabulary, f"{run_dir(spark, 'export_feature_table')}/features_csv")
     publish(spark, "feature_csv", path)
-    return read_feature_csv(spark, path, 4 + len(seg.vocabulary))
+    return read_feature_csv(spark, path, 4 + seg.n_tags)
 
 
 def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:

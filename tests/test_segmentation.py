@@ -294,3 +294,20 @@ def test_published_csv_is_replaced(spark, odd):
     second = jobs.export_entity_csv(spark, odd)
     published = read_entity_csv(spark, published_path(spark, "entity_csv"))
     assert sorted(published.collect(), key=repr) == sorted(second.collect(), key=repr)
+
+
+def test_sixty_thousand_tags_cluster(spark):
+    """Three groups of entities that share a tag; every other tag occurs once."""
+    entities = spark.range(20_000).selectExpr(
+        "id AS ranking", "CAST(id AS STRING) AS id", "5 AS popularity", "id % 3 * 1000 AS followers",
+        "array(concat('a', id), concat('b', id), concat('c', id), concat('group ', id % 3)) AS tags")
+    seg = jobs.Segmentation(spark, "", k=3, restarts=2, entities=entities.withColumn("ranking", F.col("ranking").cast("long")))
+    assert seg.n_tags == 60_003 and seg.model.centers.shape == (3, 60_006)
+    assert seg.labels.groupBy("cluster").count().count() == 3
+
+
+def test_a_small_far_group_gets_its_own_centre(spark):
+    near = spark.range(30_000).selectExpr("id AS ranking", "array(sin(id), cos(id * 7)) AS features")
+    far = spark.createDataFrame([(-i, [500.0 + i, 500.0]) for i in (1, 2, 3)], near.schema)
+    model = km.best_models(km.fit_many(near.union(far), [2], restarts=1))[2]
+    assert sorted(map(tuple, model.centers.round().tolist()))[1] == (502.0, 500.0)
