@@ -179,7 +179,8 @@ def artist_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.approx_tag_counts(log.flatten_catalog_records(records(spark, tables_dir)))
+    fetches = log.parse_fetches(records(spark, tables_dir).where("http_status = 200"))  # repeats do no harm
+    return cat.approx_tag_counts(fetches.where("valid"))
 
 
 def lookup_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
