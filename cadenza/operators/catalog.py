@@ -66,6 +66,28 @@ def refresh_record_cache(cache: DataFrame, catalog: DataFrame) -> DataFrame:
                     newer.alias("refreshed")))
 
 
+def cache_staleness(cache: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How far the cached measures of each id are behind the catalog.
+
+    Only entries cached before the catalog's fetch count, and of these the one that
+    differs most.  ``staleness`` joins both gaps, each in standard deviations of its
+    measure over the catalog; an id that the catalog lacks has none.
+    """
+    spread = catalog.agg(F.stddev_samp("popularity").alias("popularity"), F.stddev_samp("followers").alias("followers")).first()
+    cat = catalog.select(F.col("artist_id").alias("id"), F.col("popularity").alias("_popularity"),
+                         F.col("followers").alias("_followers"), "fetched_at")
+
+    def gap(measure: str):
+        now = F.col(f"_{measure}").cast("bigint")
+        return F.max(F.when(F.col("fetched_at") > F.col("cached_at"), F.abs(now - F.col(measure))).when(now.isNotNull(), 0)).alias(f"{measure}_gap")
+
+    gaps = (cache.join(cat, "id", "left").groupBy("id")
+            .agg(F.count("*").alias("n_keys"), F.min("cached_at").alias("oldest_cached_at"), gap("popularity"), gap("followers"),
+                 F.count("fetched_at").alias("_found")))
+    parts = [F.coalesce(F.col(f"{m}_gap") / F.lit(spread[m]), F.lit(0.0)) if spread[m] else F.lit(0.0) for m in ("popularity", "followers")]
+    return gaps.withColumn("staleness", F.when(F.col("_found") > 0, F.hypot(*parts))).drop("_found")
+
+
 def cache_key_aliases(cache: DataFrame) -> DataFrame:
     """Raw cache keys grouped by the id they point to, with distinct match keys."""
     keys = cache.select("id", "cache_key").withColumn("k", name_key(F.col("cache_key")))

@@ -201,6 +201,12 @@ def refresh_record_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cache_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cached artists to refresh first: those whose measures moved most."""
+    catalog = cut_lineage(current_catalog(spark, tables_dir).select("artist_id", "popularity", "followers", "fetched_at"))
+    return cat.cache_staleness(read_table(spark, tables_dir, "record_cache"), catalog)
+
+
 def cache_key_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.cache_key_aliases(read_table(spark, tables_dir, "record_cache"))
 

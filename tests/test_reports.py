@@ -3,6 +3,8 @@ values worked out row by row."""
 
 import json
 from collections import Counter, defaultdict
+from math import hypot
+from statistics import stdev
 
 import pytest
 
@@ -61,6 +63,23 @@ def test_exported_cache_lines_hold_the_entries(spark, odd):
         assert all(entry.get(c) == cache[key][c] for c in ("id", "name", "genres", "popularity", "followers", "ranking"))
 
 
+def test_staleness_is_the_largest_gap_of_entries_that_are_behind(spark, odd):
+    current = {r.artist_id: r for r in catalog.current_catalog(spark, odd).collect()}
+    spread = {m: stdev(v for r in current.values() if (v := r[m]) is not None) for m in ("popularity", "followers")}
+    entries = defaultdict(list)
+    for r in read_table(spark, odd, "record_cache").collect():
+        entries[r.id].append(r)
+    rows = catalog.cache_staleness(spark, odd).collect()
+    assert len(rows) == len(entries) and any(r.staleness for r in rows)
+    for r in rows:
+        own, now = entries[r.id], current.get(r.id)
+        gaps = {m: None if now is None or now[m] is None else
+                max([abs(now[m] - e[m]) for e in own if now.fetched_at > e.cached_at], default=0) for m in spread}
+        assert (r.n_keys, r.oldest_cached_at) == (len(own), min(e.cached_at for e in own))
+        assert (r.popularity_gap, r.followers_gap) == (gaps["popularity"], gaps["followers"])
+        assert r.staleness == (now and pytest.approx(hypot(*[(gaps[m] or 0) / spread[m] for m in spread])))
+
+
 def test_estimated_tag_counts_are_close(spark, odd):
     artists = defaultdict(set)
     for r in flatten_catalog_records(read_table(spark, odd, "artist_records")).collect():
