@@ -129,10 +129,9 @@ def seed_candidates(points: DataFrame, seed: int) -> pd.DataFrame:
     def distances(rows: pd.DataFrame, candidates: tuple) -> np.ndarray:
         row, at, value, lengths = candidates
         places, x = _matrix(rows)
-        column = np.minimum(np.searchsorted(places, at), len(places) - 1)
-        held = places[column] == at
+        held = np.isin(at, places)
         c = np.zeros((len(lengths), len(places)))
-        c[row[held], column[held]] = value[held]
+        c[row[held], np.searchsorted(places, at[held])] = value[held]
         return _sq_dist(x, (x * x).sum(axis=1), c, lengths)
 
     def shared(rows: pd.DataFrame):
