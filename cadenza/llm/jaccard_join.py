@@ -266,7 +266,10 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text leads its group: one per group, the one
-    with the smallest id.  Of rows that repeat this id, all stay."""
+    with the smallest id.  Rows that repeat both this id and its text stay once."""
     groups = similar_documents(docs, id_col, text_col)
     leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaders, id_col, "left_semi")
+    kept = docs.join(leaders, id_col, "left_semi")
+    repeated = docs.groupBy(id_col).count().where("count > 1").select(id_col)
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, id_col, "left_anti").unionByName(once)
