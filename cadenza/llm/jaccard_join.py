@@ -1,12 +1,13 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of their
 word shingles, and the groups it connects.
 
-*Keys.*  All shingles stand in one order, frequent ones last.  Two sets that
-share 80 % must share one of the first 20 % of their shingles, so those are the
-only keys.  Large sets are entered under each of these shingles and meet by
-scanning the lists.  Small sets are entered under each pair of them: more keys
-per set, but a pair is far rarer than a shingle.  The size at which pairs stop
-paying is chosen from the corpus' own counts.
+*Keys.*  All shingles stand in one order, the more frequent the later.  Two sets
+that share 80 % must share one of the first 20 % of their shingles, so those are the
+only keys.  The place of the first shared one also bounds how many can follow.
+Large sets are entered under each of these shingles and meet by scanning the
+lists.  Small sets are entered under each pair of them: more keys per set, but a
+pair is far rarer than a shingle.  The size at which pairs stop paying is chosen
+from the corpus' own counts.
 
 *Pairs.*  Sets under one key are not compared all with all but joined to groups
 step by step (``linking``).
@@ -24,7 +25,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -37,8 +38,9 @@ from cadenza.sources.tables import read_table
 
 COUNTER_BITS = 20
 _BLOCK = 1 << 12  # counters per row of the frequency table
-#: Lists of frequent shingles are looked through in so many parts.
-LIST_PARTS = 64
+#: Lists of frequent shingles are looked through in so many parts; from this level
+#: on, a class of shingles stands 8 standard deviations out from the mean.
+LIST_PARTS, FREQUENT = 64, 13
 #: Sets of this size and more are always entered under single shingles.
 LARGEST_SMALL = 64
 
@@ -140,25 +142,30 @@ def smallest_large_set(sizes: dict[int, int], list_length: float, percent: int)
     return min(range(2, LARGEST_SMALL + 1), key=cost)
 
 
-def list_entries(texts: DataFrame, length: int, percent: int, frequent: np.ndarray, boundary: int) -> DataFrame:
-    """``key, part, set_id, n``: the lists in which each set is entered."""
-    def keys_of(shingles: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Keys, the rows of their sets, and whether the key is frequent."""
+def list_entries(texts: DataFrame, length: int, percent: int, levels: np.ndarray, boundary: int) -> DataFrame:
+    """``key, part, set_id, n, most``: the lists in which each set is entered.
+    ``levels`` tells for each class of shingles how frequent it is.
+
+    ``most`` is how many shingles the set can share with one that it meets under
+    this key for the first time: those of the key and those that follow it."""
+    def keys_of(shingles: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Keys, the rows of their sets, whether the key is frequent, and ``most``."""
         n = np.diff(first)
         owner = np.repeat(np.arange(len(n)), n)
-        late = frequent[_counter(shingles)]
-        order = np.lexsort((shingles, late, owner))
-        shingles, late = shingles[order], late[order]
+        level = levels[_counter(shingles)]
+        order = np.lexsort((shingles, level, owner))
+        shingles, level = shingles[order], level[order]
         place = np.arange(len(shingles)) - first[owner]
         keys = n - _least_overlap(n, percent) + 1
         single = (place < keys[owner]) & (100 * n[owner] >= percent * boundary)
-        yield shingles[single], owner[single], late[single]
+        yield shingles[single], owner[single], level[single] >= FREQUENT, (n[owner] - place)[single]
         for size in np.unique(n[(n > 1) & (n < boundary)]):
             rows = np.flatnonzero(n == size)
             i, j = np.triu_indices(int(size - _least_overlap(size, percent) + 2), 1)
             at = first[rows][:, None]
             pairs = scatter(shingles[at + i] * np.uint64(3) + scatter(shingles[at + j]))
-            yield pairs.ravel(), np.repeat(rows, len(i)), (late[at + i] & late[at + j]).ravel()
+            yield (pairs.ravel(), np.repeat(rows, len(i)), (np.minimum(level[at + i], level[at + j]) >= FREQUENT).ravel(),
+                   np.tile(size - j + 1, len(rows)))
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entered: set[int] = set()  # copies are entered once per task
@@ -170,13 +177,14 @@ def list_entries(texts: DataFrame, length: int, percent: int, frequent: np.ndarr
                 new[np.unique(ids, return_index=True)[1]] = True
                 new &= [i not in entered for i in ids.tolist()]
                 entered.update(ids.tolist())
-                for key, row, late in keys_of(shingles, first):
-                    key, row, late = key[new[row]], row[new[row]], late[new[row]]
+                for key, row, late, most in keys_of(shingles, first):
+                    key, row, late, most = key[new[row]], row[new[row]], late[new[row]], most[new[row]]
                     parts = np.where(late, 1 + ids[row] % LIST_PARTS, 0).astype(np.int32)
                     yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(parts), pa.array(ids[row]),
-                                           pa.array(n[row].astype(np.int32))], names=["key", "part", "set_id", "n"])
+                                           pa.array(n[row].astype(np.int32)), pa.array(most.astype(np.int32))],
+                                          names=["key", "part", "set_id", "n", "most"])
 
-    return texts.select("text").mapInArrow(enter, "key long, part int, set_id long, n int")
+    return texts.select("text").mapInArrow(enter, "key long, part int, set_id long, n int, most int")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5,
@@ -201,18 +209,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     counts = shingle_counts(texts, length)
     mean = counts.mean()
-    frequent = counts > mean + 8 * np.sqrt(mean) + 8
+    levels = (4 * np.log2(1 + np.maximum(counts - mean, 0) / (np.sqrt(mean) + 1))).astype(np.uint8)
     list_length = max(1.0, float((counts.astype(float) ** 2).sum() / max(1, counts.sum()) - mean))
     sizes = {r["n_shingles"]: r["count"] for r in profiles.where(F.col("n_shingles").between(2, 2 * LARGEST_SMALL))
              .groupBy("n_shingles").count().collect()}
     boundary = smallest_large_set(sizes, list_length, percent)
 
-    entries = list_entries(texts, length, percent, frequent, boundary)
+    entries = list_entries(texts, length, percent, levels, boundary)
     one_list = Window.partitionBy("key", "part")
     shared = (F.col("part") > 0) | (F.min("set_id").over(one_list) != F.max("set_id").over(one_list))
-    lists = cut_lineage(entries.withColumn("_shared", shared).where("_shared").select("key", F.col("set_id").alias("item"), F.col("n").alias("trait")).distinct())
-    groups = link_lists(lists, lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent,
-                        lambda pairs: linked_pairs(pairs, sets, texts, length, percent))
+    lists = cut_lineage(entries.withColumn("_shared", shared).where("_shared")
+                        .select("key", F.col("set_id").alias("item"), F.struct("n", "most").alias("trait")).distinct())
+
+    def may_link(a: Column, b: Column) -> Column:
+        most = F.least(a["most"], b["most"])
+        return most * 100 >= (a["n"] + b["n"] - most) * percent
+
+    groups = link_lists(lists, may_link, lambda pairs: linked_pairs(pairs, sets, texts, length, percent))
     members = (sets.join(groups, F.col("set_id") == F.col("node"), "left")
                .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -19,15 +19,21 @@ def link_lists(lists: DataFrame, fits: Callable[[Column, Column], Column],
     only if they share a key and ``fits`` their traits.  ``confirm`` takes
     candidate pairs ``a, b`` and returns the linked ones.
 
-    First every item is compared with its list's first item only.  A list that
+    First every item is compared with one item of its list only, the one that
+    meets most others in all lists: of a thousand near copies this is the text
+    that the others were made from, and close to nearly all of them.  A list that
     is connected by then is done; otherwise the items that are still apart from
-    the first are compared with the rest.  No link between two groups is missed,
-    and a thousand near copies cost a thousand comparisons per list.
+    its first one are compared with the rest.  No link between two groups is
+    missed, and a thousand near copies cost a thousand comparisons per list.
     """
-    heads = (lists.groupBy("key").agg(F.min(F.struct("item", "trait")).alias("head"), F.count("*").alias("_length"))
-             .where("_length > 1").select("key", F.col("head.item").alias("head"), F.col("head.trait").alias("head_trait")))
+    lengths = lists.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    met = lists.join(lengths, "key")
+    company = met.groupBy("item").agg(F.sum("length").alias("company"))
+    heads = cut_lineage(met.join(company, "item").groupBy("key")
+                        .agg(F.max_by(F.struct("item", "trait"), F.struct("company", "item")).alias("head"))
+                        .select("key", F.col("head.item").alias("head"), F.col("head.trait").alias("head_trait")))
     to_head = (lists.join(heads, "key").where((F.col("item") != F.col("head")) & fits(F.col("trait"), F.col("head_trait")))
-               .select(F.col("head").alias("a"), F.col("item").alias("b")).distinct())
+               .select(F.least("head", "item").alias("a"), F.greatest("head", "item").alias("b")).distinct())
     found = cut_lineage(confirm(to_head))
     groups = connected_components(found)
 

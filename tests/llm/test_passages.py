@@ -55,19 +55,46 @@ def test_word_hashes_tell_words_apart():
     assert [b - a for a, b in itertools.pairwise(first.tolist())] == [len(runs(t)) for t in texts]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_near_duplicates_equal_all_pairs(spark, seed):
-    texts = corpus(seed)
-    sets = [runs(t) for t in texts]
-    group = list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
+def groups_of_all_pairs(sets):
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return group
+
+
+def crowd(seed):
+    """Copies of one text with up to 8 edits, many of them linked through others only,
+    and other texts that share its beginning."""
+    rng = random.Random(seed)
+    base = words(120, rng)
+    texts = []
+    for edits in [n for n in range(9) for _ in range(12)]:
+        copy = list(base)
+        for at in rng.sample(range(120), edits):
+            copy[at] = rng.choice(SYLLABLES)
+        texts.append(copy)
+    return [" ".join(t) for t in texts + [base[:40] + words(60, rng) for _ in range(30)]]
+
+
+@pytest.mark.parametrize("texts", [corpus(1), corpus(2), crowd(3), crowd(4)], ids=["mixed 1", "mixed 2", "crowd 3", "crowd 4"])
+def test_near_duplicates_equal_all_pairs(spark, texts):
+    sets = [runs(t) for t in texts]
+    group = groups_of_all_pairs(sets)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(table(spark, texts)).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_row_stays_of_each_group(spark):
+    rng = random.Random(5)
+    text, other = (" ".join(words(50, rng)) for _ in range(2))
+    rows = [(1, text), (1, text), (1, text), (2, text + " more"), (3, other), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = jaccard_join.without_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept)) == [(1, text), (3, other), (4, "")]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard_join.similar_documents(table(spark, ["x"]).limit(0)).count() == 0
 
