@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.llm import decontamination, jaccard_join, line_dedup, repeated_passages
+from cadenza.llm.edits import at_most
 from cadenza.llm.words import hash_words, shingle_sets
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "sut", "vo", "pel", "dra"]
@@ -184,3 +185,28 @@ def test_rows_of_other_numbers_are_no_repeats(spark):
     docs = table(spark, ["1 2 3 4 5\n874 99 12 3 11", "20 31 42 53 64\n1 2 3 4 5"])
     got = {(r.doc_id, r.line, r.first_id, r.first_line) for r in line_dedup.fuzzy_lines(docs).collect()}
     assert got == {(1, 1, 0, 0)}
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_edits_equal_the_table_of_distances():
+    rng = random.Random(7)
+    texts = ["", "a", "é😀"] + ["".join(rng.choices("abé😀", k=rng.randrange(1, 90))) for _ in range(40)]
+    for a, b in itertools.product(texts, texts):
+        true = distance(a, b)
+        assert at_most(a, b, true) and not at_most(a, b, true - 1)
+
+
+def test_very_long_lines_with_scattered_edits(spark):
+    rng = random.Random(8)
+    line, other = (" ".join(words(2500, rng)) for _ in range(2))
+    near = "".join("z" if i % 25 == 0 else c for i, c in enumerate(line))
+    got = line_dedup.fuzzy_lines(table(spark, [line, other, near])).collect()
+    assert [(r.doc_id, r.first_id, r.group_size) for r in got] == [(2, 0, 2)]
