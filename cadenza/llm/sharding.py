@@ -114,9 +114,12 @@ def sharded_documents(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id"
     ties = [c for c, kind in kept.dtypes if "map<" not in kind and "variant" not in kind]  # these have an order
     rows = Window.partitionBy(id_col).orderBy(F.octet_length(text), F.crc32(text), *dims, *ties)
     same = Window.partitionBy("doc_id").orderBy("size", "text_crc32", *[f"dim_{i}" for i in range(len(dims))], "shard", "slot")
-    numbered = kept.withColumn("copy number", F.row_number().over(rows))
-    places = assign_shards(docs, n_shards, id_col, **options).withColumn("copy number", F.row_number().over(same))
-    placed = (numbered.join(places, (numbered[id_col] == places["doc_id"]) & (numbered["copy number"] == places["copy number"]))
+    number = "copy number"
+    while number in (c.lower() for c in kept.columns):
+        number += "_"
+    numbered = kept.withColumn(number, F.row_number().over(rows))
+    places = assign_shards(docs, n_shards, id_col, **options).withColumn(number, F.row_number().over(same))
+    placed = (numbered.join(places, (numbered[id_col] == places["doc_id"]) & (numbered[number] == places[number]))
               .select(*[numbered[c] for c in kept.columns], places["shard"], places["slot"]))
     return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 

@@ -137,6 +137,12 @@ def test_repeated_rows_keep_their_own_slots(spark):
     assert len({place[1:] for place in drawn}) == 70
 
 
+def test_columns_of_documents_stay_as_they_are(spark):
+    docs = table(spark, [prose(20, i) for i in range(6)]).selectExpr("*", "doc_id * 10 AS `Copy number`")
+    got = {r.doc_id: r["Copy number"] for r in sharding.sharded_documents(docs).collect()}
+    assert got == {i: i * 10 for i in range(6)}
+
+
 def test_quality_on_held_out_texts(spark):
     """Good texts are prose; bad ones are made-up shouting with symbols."""
     texts = [prose(60, i) if i % 4 else "!!! ".join(prose(40, i).upper().split()) for i in range(1200)]
