@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators import resolve as res
-from cadenza.operators.graph import pairs_within_groups
+from cadenza.operators.graph import shared_counts
 from cadenza.plans.catalog import current_catalog
 from cadenza.plans.resolution import Resolution
 from cadenza.session import cut_lineage, run_dir
@@ -21,15 +21,16 @@ def chart_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of charts with resolved artists in common, by how many they share.
 
     Charts with equally many have the same rank.  The rank comes from the number
-    of pairs per count, so the pairs themselves are never sorted in one task.
+    of pairs per count, so the pairs themselves are never sorted or shuffled.  They
+    are written once as a table, which takes a few bytes a pair.
     """
-    entries = Resolution(spark, tables_dir).resolved.select("artist_id", "chart_id").distinct()
-    pairs = cut_lineage(pairs_within_groups(entries, "artist_id", "chart_id").groupBy("src", "dst")
-                        .agg(F.count("*").alias("n_shared")))
+    entries = cut_lineage(Resolution(spark, tables_dir).resolved.select("artist_id", "chart_id").distinct())
+    pairs = spark.read.parquet(write_table(shared_counts(entries, "chart_id", "artist_id"), f"{run_dir(spark, 'chart_overlap')}/pairs"))
     above = Window.orderBy(F.desc("n_shared")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (pairs.groupBy("n_shared").agg(F.count("*").alias("n"))
              .select("n_shared", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("rank")))
-    return pairs.join(ranks, "n_shared").select(F.col("src").alias("chart_a"), F.col("dst").alias("chart_b"), "n_shared", "rank")
+    return (pairs.join(F.broadcast(ranks), "n_shared")  # one row per count
+            .select(F.col("src").alias("chart_a"), F.col("dst").alias("chart_b"), "n_shared", "rank"))
 
 
 def category_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
