@@ -311,3 +311,16 @@ def test_a_small_far_group_gets_its_own_centre(spark):
     far = spark.createDataFrame([(-i, [500.0 + i, 500.0]) for i in (1, 2, 3)], near.schema)
     model = km.best_models(km.fit_many(near.union(far), [2], restarts=1))[2]
     assert sorted(map(tuple, model.centers.round().tolist()))[1] == (502.0, 500.0)
+
+
+def test_few_passes_over_all_points_lead_to_the_same_centres(spark, monkeypatch):
+    x = np.random.default_rng(5).random((4000, 3))
+    points = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "ranking long, features array<double>")
+    step, passes = km._lloyd_step, []
+    monkeypatch.setattr(km, "_lloyd_step", lambda *args: passes.append(1) or step(*args))
+    monkeypatch.setattr(km, "BORDER_POINTS", 2000)
+    (model,) = km.fit_many(points, [8], restarts=1)
+    assert len(passes) < model.iterations / 2
+    labels = ((x[:, None] - model.centers) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(model.centers, [x[labels == i].mean(axis=0) for i in range(8)])
+    assert np.isclose(model.inertia, ((x - model.centers[labels]) ** 2).sum())
