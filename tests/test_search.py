@@ -89,3 +89,21 @@ def test_search_candidates_salted_join(spark):
     got = grouped(cand.search_candidates(queries, catalog, salt=4).collect())
     exp = brute_top([r.query_name for r in queries.collect()], [(r.artist_id, r.name) for r in catalog.collect()])
     assert got == exp
+
+
+def test_few_pairs_of_a_block_are_scored(monkeypatch):
+    import numpy as np
+
+    # made-up names of common syllables, some longer than 64 characters
+    draw = np.random.default_rng(4)
+    names = sorted({" ".join("".join(draw.choice(["ka", "re", "no", "bi", "é", "sul"], 3)) for _ in range(n)) for n in [1, 2, 3, 12] * 150})
+    typed, known = names[::9], names[1::2]
+    score, scored = cand.ratios, []
+    monkeypatch.setattr(cand, "ratios", lambda a, b: scored.extend(a) or score(a, b))
+    got = {}
+    for q, c, s in cand._best_in_block(typed, cand._Names(known), 5, 10, 0.0, False):
+        for i, j, value in zip(q, c, s, strict=True):
+            got.setdefault(i, []).append((-value, j))
+    for i, name in enumerate(typed):
+        assert got[i] == sorted((-score([name], [k])[0], j) for j, k in enumerate(known))[:5]
+    assert len(scored) < len(typed) * len(known) / 4
