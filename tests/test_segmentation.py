@@ -324,3 +324,32 @@ def test_few_passes_over_all_points_lead_to_the_same_centres(spark, monkeypatch)
     labels = ((x[:, None] - model.centers) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose(model.centers, [x[labels == i].mean(axis=0) for i in range(8)])
     assert np.isclose(model.inertia, ((x - model.centers[labels]) ** 2).sum())
+
+
+def test_fits_of_many_points_start_close_to_their_end(spark, monkeypatch):
+    x = np.random.default_rng(6).random((20_000, 3))
+    points = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "ranking long, features array<double>")
+    step, passes = km._lloyd_step, []
+    monkeypatch.setattr(km, "_lloyd_step", lambda *args: passes.append(1) or step(*args))
+    monkeypatch.setattr(km, "BORDER_POINTS", 2000)
+    monkeypatch.setattr(km, "OUTLINE_FROM", 10_000, raising=False)
+    (model,) = km.fit_many(points, [6], restarts=1)
+    labels = ((x[:, None] - model.centers) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(model.centers, [x[labels == i].mean(axis=0) for i in range(6)])
+    assert np.isclose(model.inertia, ((x - model.centers[labels]) ** 2).sum())
+    assert len(passes) < model.iterations / 2
+
+
+def test_packed_neighbours_lie_close_together(spark):
+    x = np.random.default_rng(8).random((4096, 2))
+    points = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "ranking long, features array<double>")
+    packed = km._packed(km.weighted_points(km.sparse_points(points)).coalesce(1)).toPandas()
+    spreads = [np.ptp(block[-1][i:i + 64], axis=0).max() for block in km._unpacked([packed]) for i in range(0, len(block[-1]), 64)]
+    assert len(spreads) == 64 and max(spreads) < 0.4
+
+
+def test_an_empty_cluster_moves_to_the_farthest_point(spark):
+    x = np.array([[0.0, 1.0, 0.0], [0.0, 2.0, 0.0], [7.0, 0.0, 5.0]])
+    points = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "ranking long, features array<double>")
+    packed = km._packed(km.weighted_points(km.sparse_points(points)))
+    assert km._farthest(packed, x[:1]).tolist() == [7.0, 0.0, 5.0]
