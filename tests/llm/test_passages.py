@@ -173,6 +173,19 @@ def test_lines_with_a_changed_word_are_linked(spark):
     assert got == {(i + 40, i) for i in range(40)}
 
 
+def test_lines_with_scattered_edits_are_linked(spark):
+    rng = random.Random(11)
+    lines = [" ".join(words(n, rng)) for n in range(8, 68) for _ in range(5)]
+    edited = []  # made up for the test: letters overwritten at random places
+    for line in lines:
+        chars = list(line)
+        for at in rng.sample(range(len(chars)), len(chars) * 9 // 100):
+            chars[at] = "z"
+        edited.append("".join(chars))
+    got = {(r.doc_id, r.first_id) for r in line_dedup.fuzzy_lines(table(spark, lines + edited)).collect()}
+    assert got <= {(i + 300, i) for i in range(300)} and len(got) >= 270
+
+
 def test_short_lines_repeat_too(spark, tmp_path):
     docs = table(spark, ["Home\nAll rights reserved", "home\n首页", "首页\n\n \nAll rights reserved"])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
